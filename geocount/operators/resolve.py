@@ -37,6 +37,9 @@ from geocount.gazetteer import RULE_SCHEMA, default_rule_rows
 # Rule tables up to this many rows are compiled into one expression; larger
 # ones are matched with joins.
 MAX_INLINE_RULES = 4000
+# Up to this many rules the expression is compiled to JVM code; beyond it the
+# generated method could exceed 64 KB, so it is interpreted instead.
+MAX_COMPILED_RULES = 700
 
 RULE_COLUMNS = ("priority", "tier", "kind", "term", "label")
 SUFFIX = "suffix"
@@ -146,18 +149,24 @@ class RuleSet:
             [(r.priority, r.tier, r.kind, r.term, r.label) for r in self.rules], RULE_SCHEMA
         )
 
-    def _condition(self, rule: Rule, token: str, folded: str) -> str:
+    def _condition(self, rule: Rule, token: str, folded: str, whole_word: bool) -> str:
         if rule.kind == SUFFIX:
             return f"{token} = {sql_literal(rule.term)}"
-        return f"contains({folded}, lower({sql_literal(rule.term)}))"
-
-    def winner_sql(self, token: str, folded: str, whole_word_longest: bool = False) -> str:
-        """SQL text of the ``CASE`` giving the winning rule as (priority, tier, label).
-
-        The expression is built as one string and parsed once, so a rule
-        table of a few thousand rows costs one call, not one per rule.
+        term = rule.term.lower()
+        cond = f"contains({folded}, {sql_literal(term)})"
+        if whole_word:
+            cond = f"({cond} AND {folded} RLIKE {sql_literal(_whole_word_pattern(rule.term))})"
+        return cond
+
+    def priority_sql(self, token: str, folded: str, whole_word_longest: bool = False) -> str:
+        """SQL text of the ``CASE`` giving the winning rule's priority, or null.
+
+        Branches follow precedence, so evaluation stops at the first match.
+        The text is built once per rule set and parsed in one call.  Each
+        branch yields only an integer, which keeps the generated code of a
+        few hundred rules well inside the JVM's 64 KB method limit.
         """
-        key = (token, folded, whole_word_longest)
+        key = ("priority", token, folded, whole_word_longest)
         cached = self._sql_cache.get(key)
         if cached is not None:
             return cached
@@ -166,20 +175,31 @@ class RuleSet:
         else:
             ordered = list(self.rules)
         if not ordered:
-            text = "CAST(NULL AS STRUCT<priority: INT, tier: STRING, label: STRING>)"
+            text = "CAST(NULL AS INT)"
+        else:
+            branches = [
+                f"WHEN {self._condition(rule, token, folded, whole_word_longest)} THEN {int(rule.priority)}"
+                for rule in ordered
+            ]
+            text = "CASE\n" + "\n".join(branches) + "\nEND"
+        self._sql_cache[key] = text
+        return text
+
+    def lookup_sql(self) -> str:
+        """SQL text of a literal map from priority to (priority, tier, label)."""
+        key = ("lookup",)
+        cached = self._sql_cache.get(key)
+        if cached is not None:
+            return cached
+        if not self.rules:
+            text = "CAST(map() AS MAP<INT, STRUCT<priority: INT, tier: STRING, label: STRING>>)"
         else:
-            parts = ["CASE"]
-            for rule in ordered:
-                cond = self._condition(rule, token, folded)
-                if whole_word_longest and rule.kind == CONTAINS:
-                    cond = f"({cond} AND {folded} RLIKE {sql_literal(_whole_word_pattern(rule.term))})"
-                value = (
-                    f"named_struct('priority', CAST({int(rule.priority)} AS INT), "
-                    f"'tier', {sql_literal(rule.tier)}, 'label', {sql_literal(rule.label)})"
-                )
-                parts.append(f"WHEN {cond} THEN {value}")
-            parts.append("END")
-            text = "\n".join(parts)
+            entries = ", ".join(
+                f"{int(r.priority)}, named_struct('priority', CAST({int(r.priority)} AS INT), "
+                f"'tier', {sql_literal(r.tier)}, 'label', {sql_literal(r.label)})"
+                for r in self.rules
+            )
+            text = f"map({entries})"
         self._sql_cache[key] = text
         return text
 
@@ -196,19 +216,21 @@ class RuleSet:
         (no letter or digit just before or after the occurrence), and the rule
         with the longest term wins, ties going to the lowest priority.
         """
-        token_col, folded_col = f"__{into}_token", f"__{into}_folded"
+        token_col, folded_col, priority_col = f"__{into}_token", f"__{into}_folded", f"__{into}_priority"
         staged = df.withColumn(token_col, suffix_token(location)).withColumn(folded_col, fold(location))
-        # The CASE runs inside a one-element transform: higher-order functions
-        # are evaluated by the interpreter, so the generated code of the
-        # surrounding stage stays small however many rules there are (a CASE
-        # of hundreds of branches inlined into an aggregation exceeds the JVM's
-        # 64 KB method limit and makes Spark abandon code generation).
-        case = self.winner_sql("x.t", "x.f", whole_word_longest)
-        winner = F.expr(
-            f"element_at(transform(array(named_struct('t', `{token_col}`, 'f', `{folded_col}`)), "
-            f"x -> {case}), 1)"
-        )
-        return staged.withColumn(into, winner).drop(token_col, folded_col)
+        if len(self.rules) <= MAX_COMPILED_RULES:
+            priority = F.expr(self.priority_sql(f"`{token_col}`", f"`{folded_col}`", whole_word_longest))
+        else:
+            # Very large rule sets run inside a one-element transform: its
+            # lambda is interpreted, so the generated code stays small.
+            case = self.priority_sql("x.t", "x.f", whole_word_longest)
+            priority = F.expr(
+                f"element_at(transform(array(named_struct('t', `{token_col}`, 'f', `{folded_col}`)), "
+                f"x -> {case}), 1)"
+            )
+        staged = staged.withColumn(priority_col, priority)
+        winner = F.expr(f"try_element_at({self.lookup_sql()}, `{priority_col}`)")
+        return staged.withColumn(into, winner).drop(token_col, folded_col, priority_col)
 
 
 def sql_literal(text: str) -> str:
@@ -274,23 +296,17 @@ def contains_matches(texts: DataFrame, rules: DataFrame, location: str = "locati
     )
     if not lengths:
         return t.join(r, F.lit(False)).drop("_key")
-    lx = F.lower(F.col("location"))
-
-    def grams_of_length(n: Column) -> Column:
-        starts = F.coalesce(
-            F.when(F.length(lx) >= n, F.sequence(F.lit(1), F.length(lx) - n + 1)),
-            F.array().cast("array<int>"),
-        )
-        return F.transform(starts, lambda p: F.substring(lx, p, n))
-
-    grams = (
-        t.select(
-            "location",
-            F.explode(F.flatten(F.transform(F.array(*[F.lit(n) for n in lengths]), grams_of_length))).alias("_key"),
-        )
-        .distinct()
-    )
-    return grams.join(r, "_key").drop("_key")
+    # All overlapping n-grams of one length come from one regex pass over the
+    # lower-cased text (a lookahead capture at every position), which stays
+    # linear in the text length even for long texts.
+    lowered = t.select("location", F.lower("location").alias("_lx"))
+    per_length = [
+        F.regexp_extract_all(F.col("_lx"), F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in lengths
+    ]
+    grams = lowered.select("location", F.explode(F.flatten(F.array(*per_length))).alias("_key"))
+    # The n-grams are never shuffled: the join keeps only those equal to a
+    # term, and duplicates are removed from that much smaller result.
+    return grams.join(r, "_key").drop("_key").distinct()
 
 
 def suffix_matches(texts: DataFrame, rules: DataFrame, location: str = "location") -> DataFrame:
