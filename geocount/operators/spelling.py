@@ -126,7 +126,7 @@ def infer_country_via_aliases(profiles: DataFrame, rules=None) -> DataFrame:
 def mojibake_location_repair(profiles: DataFrame) -> DataFrame:
     """Distinct non-ASCII texts that are UTF-8 decoded with a single-byte code page, repaired."""
     texts = _text_counts(profiles).where(~F.col("location").rlike(r"\A[\x00-\x7F]*\z"))
-    fixed = texts.withColumn("_fix", mojibake_repair("location")).where(F.col("_fix").isNotNull())
+    fixed = texts.withColumn("_fix", mojibake_repair("location")).where(F.col("_fix.repaired").isNotNull())
     return fixed.select(
         "location",
         F.col("_fix.repaired").alias("repaired"),
