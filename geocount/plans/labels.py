@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geocount.operators import classifier as M
 from geocount.operators import labels as L
+from geocount.operators import suggest as S
 from geocount.session import output_root
 from geocount.sources import tables
 
@@ -42,3 +43,8 @@ def predict_unmatched_countries(spark: SparkSession, tables_dir: str, model_path
     )
     model.write().overwrite().save(model_path)
     return suggestions
+
+
+def suggest_new_rules(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """New rule proposals from unmatched locations, labelled and checked by hand labels."""
+    return S.suggest_new_rules(tables.members(spark, tables_dir), tables.hand_labels(spark, tables_dir), k)

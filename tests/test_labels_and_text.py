@@ -146,3 +146,23 @@ def test_estimates_within_bounds(spark, small_tables):
             assert text not in top
     for text, est in top.items():
         assert abs(est - exact[text]) <= 0.001 * n
+
+
+def test_suggest_new_rules_prefers_frequent_agreed_terms(spark):
+    from geocount.operators.suggest import suggest_new_rules
+
+    # Made-up profiles: "Glasgow, Scotland" is unmatched and frequent; labels agree it is the UK.
+    members = spark.createDataFrame(
+        [(i, "Glasgow, Scotland") for i in range(6)] + [(10 + i, "Zork") for i in range(5)] + [(20, "Paris")],
+        "id bigint, location string",
+    )
+    labels = spark.createDataFrame(
+        [(1, 0, "Glasgow, Scotland", "United Kingdom", "a", t(1)), (2, 1, "Edinburgh, Scotland", "United Kingdom", "a", t(1)),
+         (3, 10, "Zork", None, "a", t(1)), (4, 11, "Zork", "Narnia", "b", t(1))],
+        LABEL_SCHEMA,
+    )
+    rows = [tuple(r) for r in suggest_new_rules(members, labels, k=10).collect()]
+    terms = {(r[1], r[2]): r for r in rows}
+    assert ("suffix", "Scotland") in terms and terms[("suffix", "Scotland")][3] == "United Kingdom"
+    assert terms[("suffix", "Scotland")][4] == 6
+    assert all(r[2] != "zork" for r in rows)
