@@ -5,6 +5,8 @@ They are applied to distinct texts after a count, never to every row.
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
@@ -12,6 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
+from pyspark import cloudpickle
+
+# The Python functions of this module run on executors; shipping them by
+# value means executors need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Code pages tried, in order, when undoing UTF-8 text that was decoded with a
 # single-byte code page: (Python codec, reported encoding name).

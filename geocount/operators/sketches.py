@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 
 from geocount.operators.reports import RESOLVED, located, matched_only, with_resolution
 
+# The Python functions of this module run on executors; shipping them by
+# value means executors need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # log2 of the HLL sketch size: 2^14 slots give a relative standard error of
 # about 0.8%, so estimates stay well inside 5%.
 HLL_LG_K = 14
