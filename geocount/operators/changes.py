@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geocount.functions.time import utc_date
 from geocount.operators.reports import RESOLVED, located, matched_only, with_resolution
 
 CHANGE_COLUMNS = ("change_id", "member_id", "site_id", "op", "location", "changed_at", "received_at")
@@ -214,7 +215,7 @@ def delay_seconds(received: Column, changed: Column) -> Column:
 def change_arrival_lateness(changes: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC day of arrival: changes, late ones, clock-skewed ones and the largest delay."""
     feed = dedupe_change_feed(changes).select(
-        F.to_date("received_at").alias("day"),
+        utc_date("received_at").alias("day"),
         "change_id",
         delay_seconds(F.col("received_at"), F.col("changed_at")).alias("delay"),
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geocount.functions.time import utc_year
 from geocount.functions.location import is_blank, is_comma_only, is_located, suffix_token
 from geocount.gazetteer import NO_TIER, TIER_NAMES
 from geocount.operators.resolve import RuleSet, annotate
@@ -245,7 +246,7 @@ def signups_by_country_year(profiles: DataFrame, rules=None) -> DataFrame:
     """Distinct new profiles per (creation year, resolved location), with running totals."""
     ids = (
         located(profiles)
-        .select(F.year("creation_date").alias("year"), "location", "id")
+        .select(utc_year("creation_date").alias("year"), "location", "id")
         .distinct()
     )
     counts = (
@@ -266,7 +267,7 @@ def country_rank_by_year(profiles: DataFrame, rules=None) -> DataFrame:
     """Matched countries ranked by distinct new profiles per year, with last year's rank."""
     ids = (
         profiles.where(F.col("location").isNotNull())
-        .select(F.year("creation_date").alias("year"), "location", "id")
+        .select(utc_year("creation_date").alias("year"), "location", "id")
         .distinct()
     )
     counts = (

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geocount.functions.time import utc_date, utc_midnight_after
 from geocount.operators import changes as C
 from geocount.operators.reports import RESOLVED, located, matched_only, with_resolution
 from geocount.sources import tables
@@ -68,7 +69,7 @@ def streaming_daily_signups_by_country(
     root = stream_root(spark, "daily_signups", source)
     rows = located(read_parquet_stream(spark, source, max_files_per_trigger).select("id", "location", "creation_date"))
     keyed = with_resolution(rows).select(
-        F.to_date("creation_date").alias("day"), F.col(RESOLVED).alias("location"), "id"
+        utc_date("creation_date").alias("day"), F.col(RESOLVED).alias("location"), "id"
     )
     per_id = keyed.groupBy("day", "location", "id").agg(F.count(F.lit(1)).alias("rows"))
     query = (
@@ -191,8 +192,8 @@ def streaming_daily_change_counts(
     def process(batch: DataFrame, batch_id: int) -> None:
         valid, _ = _split_valid(batch, members)
         typed = matched_only(valid.where(F.col("op") == "update"))
-        day = F.to_date("changed_at")
-        deadline = F.to_timestamp(F.date_add(day, 1)) + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+        day = utc_date("changed_at")
+        deadline = utc_midnight_after(day) + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
         marked = typed.select(
             "change_id", day.alias("day"), "country", "received_at", (F.col("received_at") > deadline).alias("late")
         )
@@ -225,7 +226,7 @@ def closed_daily_change_counts(spark: SparkSession, tables_dir: str, lateness_ho
     if counted is None or marks is None:
         return spark.createDataFrame([], "day date, country string, changes bigint")
     watermark = marks.agg(F.max("watermark")).first()[0]
-    deadline = F.to_timestamp(F.date_add(F.col("day"), 1)) + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+    deadline = utc_midnight_after(F.col("day")) + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
     return (
         counted.where(deadline <= F.lit(watermark))
         .groupBy("day", "country")
