@@ -1,12 +1,13 @@
 """Connected components of large graphs with DataFrames.
 
-Labels are propagated until nothing changes: every node takes the smallest
-label among itself and its neighbours.  Hubs are never expanded into all
-their pairs; a bipartite graph (texts linked through accounts) is walked
-through the account side instead, so an account with many texts costs one
-aggregated row per iteration.  Each iteration is checkpointed to the
-session's shared checkpoint folder, which bounds the lineage and lets a lost
-executor be recovered from the last iteration rather than from the start.
+Every round rewires the edges twice: first each node hands its larger
+neighbours to the smallest node it knows, then each node hands all smaller
+neighbours and itself to the smallest of them.  Paths shorten by a constant
+factor each time, so the number of rounds grows with the logarithm of the
+longest path, and rounds go on until the edges no longer change.  A hub is
+never expanded into pairs of its neighbours.  Each round is checkpointed to
+the session's shared checkpoint folder, which bounds the lineage and lets a
+lost executor be recovered from the last round.
 """
 
 from __future__ import annotations
@@ -16,39 +17,41 @@ from pyspark.sql import functions as F
 
 from geocount.session import checkpoint_dir
 
-MAX_ITERATIONS = 200
 
+def star_edges(edges: DataFrame) -> DataFrame:
+    """``u, v`` rows that link each node ``u`` to ``v``, the smallest of its component.
 
-def _settle(spark, labels: DataFrame) -> DataFrame:
-    checkpoint_dir(spark)
-    return labels.checkpoint(eager=True)
-
-
-def bipartite_components(memberships: DataFrame, node: str, via: str) -> DataFrame:
-    """Components of ``node`` values linked when they share a ``via`` value.
-
-    ``memberships`` holds (node, via) rows; nodes without any via value must
-    be added by the caller.  Returns ``node, component`` where component is
-    the smallest node of the component.
+    ``edges`` holds ``src, dst`` rows in any direction; loops, repeats and
+    nulls are ignored.  The smallest nodes themselves have no row.
     """
-    spark = memberships.sparkSession
-    edges = _settle(spark, memberships.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct())
-    labels = _settle(spark, edges.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(MAX_ITERATIONS):
-        via_label = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
-        candidate = edges.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("cand"))
-        updated = labels.join(candidate, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.col("cand") < F.col("label")).alias("_changed"),
+    checkpoint_dir(edges.sparkSession)
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+        .distinct()
+        .checkpoint()
+    )
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m"))
+        handed = (
+            both.join(lowest, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+            .distinct()
         )
-        updated = _settle(spark, updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ITERATIONS} iterations")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+        lowest = handed.groupBy("u").agg(F.min("v").alias("m"))
+        links = (
+            handed.join(lowest, "u").where(F.col("v") != F.col("m"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(lowest.withColumnRenamed("m", "v"))
+            .distinct()
+            .checkpoint()
+        )
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            return links
+        before = now
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -57,26 +60,23 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Returns ``node, component`` with the smallest node of each component;
     isolated nodes are their own component.
     """
-    spark = nodes.sparkSession
-    e = edges.select("src", "dst")
-    both = _settle(spark, e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = _settle(spark, nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(MAX_ITERATIONS):
-        candidate = (
-            both.join(labels.select(F.col("node").alias("src"), "label"), "src")
-            .groupBy("dst")
-            .agg(F.min("label").alias("cand"))
-        )
-        updated = labels.join(candidate, labels["node"] == candidate["dst"], "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.col("cand") < F.col("label")).alias("_changed"),
-        )
-        updated = _settle(spark, updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ITERATIONS} iterations")
-    return labels.select("node", F.col("label").alias("component"))
+    links = star_edges(edges)
+    return (
+        nodes.select("node").distinct()
+        .join(links.withColumnsRenamed({"u": "node", "v": "_lowest"}), "node", "left")
+        .select("node", F.coalesce("_lowest", "node").alias("component"))
+    )
+
+
+def bipartite_components(memberships: DataFrame, node: str, via: str) -> DataFrame:
+    """Components of ``node`` values linked when they share a ``via`` value.
+
+    ``memberships`` holds (node, via) rows; nodes without any via value must
+    be added by the caller.  Every ``via`` value contributes one edge per
+    member, to its smallest member.  Returns ``node, component`` where
+    component is the smallest node of the component.
+    """
+    pairs = memberships.select(F.col(node).alias("node"), F.col(via).alias("via")).distinct()
+    lowest = pairs.groupBy("via").agg(F.min("node").alias("dst"))
+    edges = pairs.join(lowest, "via").select(F.col("node").alias("src"), "dst")
+    return components(pairs, edges).withColumnRenamed("node", node)
