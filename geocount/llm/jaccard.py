@@ -21,50 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geocount.llm.frequency import frequency_classes
 from geocount.llm.rows import row_key, settle
 from geocount.llm.words import LOWER, mix, pack, shingles_of, unpack, words_of
 from geocount.operators.graph import star_edges
 
 RANK_BITS = 21  # word frequencies are kept by that many bits of the word's hash
-SEGMENTS = 128
 BITMAP_BYTES = 128
 LIST_ROWS = 8192  # rows of one shingle's list that one task compares
 BLOCK_SETS = 256  # sets of one cluster that one task compares with as many others
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << RANK_BITS, np.uint32)
-    for batch in batches:
-        for words in words_of(batch["text"], LOWER):
-            counts += np.bincount(words.hashes >> np.uint64(64 - RANK_BITS), minlength=len(counts)).astype(np.uint32)
-    parts = [pack(x) for x in np.split(counts, SEGMENTS)]
-    yield pa.RecordBatch.from_arrays([pa.array(range(SEGMENTS), pa.int32()), pa.array(parts, pa.binary())], names=["segment", "counts"])
-
-
-def _rank_words(table: pa.Table) -> pa.Table:
-    total = np.zeros((1 << RANK_BITS) // SEGMENTS, np.float64)
-    for part in table["counts"].to_pylist():
-        total += unpack(part, np.uint32)
-    ranks = np.minimum(4 * np.log2(1 + total), 255).astype(np.uint8)
-    return pa.table({"segment": table["segment"][:1], "ranks": pa.array([ranks.tobytes()], pa.binary())})
-
-
-def word_ranks(docs: DataFrame) -> np.ndarray:
-    """Frequency class of every word of the corpus, by the first bits of its hash.
-
-    The table has the same size for any corpus.  Words that share an entry
-    are counted together, which affects the order of shingles, not results.
-    """
-    rows = (
-        docs.select("text").mapInArrow(_count_words, "segment int, counts binary")
-        .groupBy("segment").applyInArrow(_rank_words, "segment int, ranks binary").collect()
-    )
-    ranks = np.zeros((SEGMENTS, (1 << RANK_BITS) // SEGMENTS), np.uint8)
-    for row in rows:
-        ranks[row.segment] = np.frombuffer(row.ranks, np.uint8)
-    return ranks.reshape(-1)
-
-
 _SETS = "id long, n long, one long, two long, head long, prefix binary, bits binary"
 
 
@@ -240,7 +207,8 @@ def similar_documents(docs: DataFrame, width: int = 5, share: tuple[int, int] =
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(row_key()[0], "text")
-    sets = settle(texts.mapInArrow(_describe_sets(width, share, word_ranks(docs)), _SETS))
+    ranks = frequency_classes(docs, lambda words: words.hashes, RANK_BITS, LOWER)
+    sets = settle(texts.mapInArrow(_describe_sets(width, share, ranks), _SETS))
     filled = sets.where("n > 0")
     distinct = filled.groupBy("n", "one", "two", "head").agg(F.min("id").alias("node"), F.first("bits").alias("bits"))
     groups = filled.groupBy("n", "head").agg(F.min("id").alias("group"), F.first("prefix").alias("prefix"))
