@@ -21,25 +21,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocount.llm.rows import row_key, with_key
-from geocount.llm.words import pack, rolling, unpack, window_starts, words_of
+from geocount.llm.words import mix, pack, rolling, unpack, window_starts, words_of
 
 WINDOW_WORDS = 20
 TASK_WINDOWS = 3_000_000  # windows that a task sorts at once
 
-_PARTS = "bucket int, id long, sign int, starts binary, docs binary, signs binary, firsts binary, hashes binary, places binary"
-_FOUND = "id long, sign int, starts binary"
-_COLUMNS = [c.split()[0] for c in _PARTS.split(", ")]
-_TYPES = pa.schema(
-    [("bucket", pa.int32()), ("id", pa.int64()), ("sign", pa.int32())] + [(c, pa.binary()) for c in _COLUMNS[3:]]
-)
+# A row holds either windows (firsts, hashes, places) or found repeats (counts, starts) of several documents.
+_COLUMNS = ["docs", "signs", "firsts", "hashes", "places", "counts", "starts"]
+_PARTS = "bucket int, " + ", ".join(f"{c} binary" for c in _COLUMNS)
+_TYPES = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in _COLUMNS)])
 
 
-def _starts_by_document(ids, signs, owner, starts) -> Iterator[tuple]:
-    """One ``(id, sign, packed starts)`` per document; ``owner`` is ascending."""
-    if len(owner):
-        cuts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
-        for a, b in zip(cuts, np.append(cuts[1:], len(owner)), strict=True):
-            yield int(ids[owner[a]]), int(signs[owner[a]]), pack(np.sort(starts[a:b]).astype(np.uint32))
+def _found_rows(ids: np.ndarray, signs: np.ndarray, starts: np.ndarray, buckets: int) -> list[tuple]:
+    """Rows of repeated windows, one for each bucket of documents."""
+    where = mix(ids.view(np.uint64)) % np.uint64(buckets)
+    order = np.lexsort((starts, signs, ids, where))
+    ids, signs, starts, where = ids[order], signs[order], starts[order], where[order]
+    edges, rows = np.searchsorted(where, np.arange(buckets + 1)), []
+    for bucket in np.unique(where).astype(int).tolist():
+        own = slice(edges[bucket], edges[bucket + 1])
+        first, counts = _runs(ids[own], signs[own])
+        parts = ids[own][first], signs[own][first], counts.astype(np.uint32), starts[own].astype(np.uint32)
+        docs, sign, count, start = map(pack, parts)
+        rows.append((bucket, docs, sign, None, None, None, count, start))
+    return rows
+
+
+def _runs(ids: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First position and length of each run of equal documents."""
+    first = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (signs[1:] != signs[:-1])]))
+    return first, np.diff(np.append(first, len(ids)))
+
+
+def _batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    for k in range(0, len(rows), 1000):
+        columns = zip(*rows[k : k + 1000], strict=True)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES.types, strict=True)], schema=_TYPES)
 
 
 def _sort_windows(held: list, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -60,19 +77,15 @@ def _sort_windows(held: list, buckets: int) -> Iterator[pa.RecordBatch]:
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])[:total]
     repeated = np.sort(order[~new])
     hashes, places = hashes[new], order[new]
-    rows = []
     owner = np.searchsorted(firsts, repeated, side="right") - 1
-    for doc, sign, starts in _starts_by_document(ids, signs, owner, repeated - firsts[owner]):
-        rows.append((doc % buckets, doc, sign, starts, None, None, None, None, None))
+    rows = _found_rows(ids[owner], signs[owner], repeated - firsts[owner], buckets)
     edges = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
     for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
         if a < b:
             docs = np.unique(np.searchsorted(firsts, places[a:b], side="right") - 1)
             parts = (ids[docs], signs[docs], firsts[docs].astype(np.uint32), hashes[a:b], places[a:b])
-            rows.append((bucket, None, None, None, *map(pack, parts)))
-    for k in range(0, len(rows), 1000):
-        columns = zip(*rows[k : k + 1000], strict=True)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES.types, strict=True)], schema=_TYPES)
+            rows.append((bucket, *map(pack, parts), None, None))
+    yield from _batches(rows)
 
 
 def _hash_windows(width: int, buckets: int, task_windows: int):
@@ -95,10 +108,19 @@ def _hash_windows(width: int, buckets: int, task_windows: int):
     return run
 
 
-def _mark_repeats(table: pa.Table) -> pa.Table:
-    """Starts of the bucket's windows that occur earlier, by document."""
-    packed = [r for r in table.select(_COLUMNS[4:]).to_pylist() if r["hashes"] is not None]
-    out = [(r["id"], r["sign"], r["starts"]) for r in table.select(["id", "sign", "starts"]).to_pylist() if r["starts"] is not None]
+def _mark_repeats(buckets: int):
+    """Starts of a bucket's windows that occur earlier, by bucket of documents."""
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        out = [tuple(r.values()) for r in rows if r["starts"] is not None]
+        out += _later_windows([r for r in rows if r["hashes"] is not None], buckets)
+        return pa.Table.from_batches(_batches(out), _TYPES)
+
+    return run
+
+
+def _later_windows(packed: list[dict], buckets: int) -> list[tuple]:
     if len(packed) > 1:
         hashes = np.concatenate([unpack(r["hashes"], np.uint64) for r in packed])
         order = np.argsort(hashes, kind="stable")
@@ -122,27 +144,35 @@ def _mark_repeats(table: pa.Table) -> pa.Table:
         new = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)]
         head = np.flatnonzero(new)[np.cumsum(new) - 1]
         later = np.flatnonzero((ids != ids[head]) | (signs != signs[head]) | (starts != starts[head]))
-        later = later[np.lexsort((signs[later], ids[later]))]
-        ids, signs, starts = ids[later], signs[later], starts[later]
-        if len(ids):
-            owner = np.cumsum(np.concatenate([[0], (ids[1:] != ids[:-1]) | (signs[1:] != signs[:-1])]))
-            first = np.searchsorted(owner, np.arange(owner[-1] + 1))
-            out += _starts_by_document(ids[first], signs[first], owner, starts)
-    columns = zip(*out, strict=True) if out else ([], [], [])
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary()), strict=True)], names=["id", "sign", "starts"])
+        return _found_rows(ids[later], signs[later], starts[later], buckets)
+    return []
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """One row per document with all its repeated starts."""
+    rows = table.select(["docs", "signs", "counts", "starts"]).to_pylist()
+    counts = np.concatenate([unpack(r["counts"], np.uint32) for r in rows])
+    ids = np.repeat(np.concatenate([unpack(r["docs"], np.int64) for r in rows]), counts)
+    signs = np.repeat(np.concatenate([unpack(r["signs"], np.int32) for r in rows]), counts)
+    starts = np.concatenate([unpack(r["starts"], np.uint32) for r in rows])
+    order = np.lexsort((starts, signs, ids))
+    ids, signs, starts = ids[order], signs[order], starts[order]
+    first, counts = _runs(ids, signs)
+    packed = [pack(starts[a : a + n]) for a, n in zip(first, counts, strict=True)]
+    return pa.table({"id": ids[first], "sign": signs[first], "starts": pa.array(packed, pa.binary())})
 
 
 def repeated_starts(docs: DataFrame, width: int = WINDOW_WORDS, task_windows: int = TASK_WINDOWS) -> DataFrame:
     """Starts of each document's windows that occur earlier in the corpus.
 
-    Returns ``id, sign, starts``: the row's key (see ``with_key``) and a list
-    of packed word positions.  Documents without such windows have no row.
+    Returns ``id, sign, starts``: the row's key (see ``with_key``) and their
+    packed word positions.  Documents without such windows have no row.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         with_key(docs, "text").mapInArrow(_hash_windows(width, buckets, task_windows), _PARTS)
-        .groupBy("bucket").applyInArrow(_mark_repeats, _FOUND)
-        .groupBy("id", "sign").agg(F.collect_list("starts").alias("starts"))
+        .groupBy("bucket").applyInArrow(_mark_repeats(buckets), _PARTS)
+        .groupBy("bucket").applyInArrow(_gather, "id long, sign int, starts binary")
     )
 
 
@@ -158,7 +188,7 @@ def _cut(width: int, kind: pa.DataType):
                 for i in range(len(words)):
                     if not found[words.row + i]:
                         continue
-                    starts = np.unique(np.concatenate([unpack(x, np.uint32) for x in found[words.row + i]]).astype(np.int64))
+                    starts = unpack(found[words.row + i], np.uint32).astype(np.int64)
                     breaks = np.flatnonzero(starts[1:] > starts[:-1] + width)
                     begins, ends = starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)] + width
                     first, last = words.bounds[i], words.bounds[i + 1]
