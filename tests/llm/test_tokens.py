@@ -11,7 +11,8 @@ from tests.llm.corpora import corpus
 
 def reference(vocabulary):
     """A unigram tokenizer over the same pieces, with a token for every byte."""
-    tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary, *((f"<0x{b:02X}>", -1e12) for b in range(256))], 0, True))
+    least = min(score for _, score in vocabulary)
+    tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary, *((f"<0x{b:02X}>", least) for b in range(256))], 0, True))
     tokenizer.normalizer = normalizers.Sequence([normalizers.Prepend("▁"), normalizers.Replace(" ", "▁")])
     return tokenizer
 
