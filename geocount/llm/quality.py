@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geocount.llm.grams import SIZE, trigram_counts, unit
+from geocount.llm.grams import ROWS, SIZE, trigram_counts, unit
 from geocount.llm.words import EXACT, Words, rolling, words_of
 
 FIT_ROWS = 3000  # documents that train the scorer
@@ -105,17 +105,20 @@ class QualityModel:
     bias: float
 
 
-def _features(column: pa.Array) -> np.ndarray:
-    grams = np.concatenate([unit(np.log1p(counts)) for _, counts in trigram_counts(column, EXACT)] or [np.empty((0, SIZE))])
-    shares = np.concatenate([_shares(words) for words in words_of(column)] or [np.empty((0, len(RULES)))])
+def _features(column: pa.Array) -> Iterator[np.ndarray]:
+    """Feature rows of the column's texts, in small blocks."""
     limits = np.array(list(RULES.values()))[:, 1]
-    return np.concatenate([grams, np.minimum(shares / limits, 2)], axis=1).astype(np.float32)
+    for first in range(0, len(column), ROWS):
+        part = column.slice(first, ROWS)
+        grams = np.concatenate([unit(np.log1p(counts)) for _, counts in trigram_counts(part, EXACT)])
+        shares = np.concatenate([_shares(words) for words in words_of(part)])
+        yield np.concatenate([grams, np.minimum(shares / limits, 2)], axis=1, dtype=np.float32)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes = np.concatenate([_votes(_shares(words)) for words in words_of(batch["text"])] or [np.empty(0, np.int64)])
-        rows = [x.tobytes() for x in _features(batch["text"])]
+        rows = [x.tobytes() for block in _features(batch["text"]) for x in block]
         yield pa.RecordBatch.from_arrays([pa.array(votes), pa.array(rows, pa.binary())], names=["votes", "features"])
 
 
@@ -150,7 +153,8 @@ def classify(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            quality = 1 / (1 + np.exp(-np.clip(_features(batch["text"]) @ model.weights + model.bias, -50, 50))).astype(np.float64)
+            scores = np.concatenate([x @ model.weights + model.bias for x in _features(batch["text"])] or [np.empty(0)])
+            quality = 1 / (1 + np.exp(-np.clip(scores.astype(np.float64), -50, 50)))
             filled = np.concatenate([np.diff(words.bounds) > 0 for words in words_of(batch["text"])] or [np.empty(0, bool)])
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(quality * filled)], names=["doc", "quality"])
 
