@@ -7,6 +7,8 @@ reduces it to one row per ``change_id`` and orders a member's changes by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,15 +32,16 @@ def dedupe_change_feed(changes: DataFrame) -> DataFrame:
     return changes.select(*CHANGE_COLUMNS).dropDuplicates(["change_id"])
 
 
-def dedupe_members(members: DataFrame) -> DataFrame:
+def dedupe_members(members: DataFrame, columns: Sequence[str] = MEMBER_COLUMNS) -> DataFrame:
     """One row per profile id: the latest export, then higher reputation, then smallest location.
 
     The choice is a ``min`` over a struct whose leading fields encode the
     ordering (later access and higher reputation first; a null location sorts
     before any text), computed with partial aggregation so a hot id is
-    reduced map-side.  Applying it to its own output changes nothing.
+    reduced map-side.  Applying it to its own output changes nothing.  Only
+    ``columns`` and the ordering columns are read.
     """
-    rest = [c for c in MEMBER_COLUMNS if c != "id"]
+    rest = [c for c in MEMBER_COLUMNS if c != "id" and c in columns]
     key = F.struct(
         (-F.unix_micros("last_access_date")).alias("_k1"),
         (-F.col("reputation")).alias("_k2"),
@@ -115,7 +118,7 @@ def apply_profile_changes(members: DataFrame, changes: DataFrame, as_of=None) ->
     The result is recomputed from the raw inputs, so a rerun with the same
     feed gives the same table.
     """
-    base = dedupe_members(members).select("id", "site_id", "account_id", "location")
+    base = dedupe_members(members, ["id", "site_id", "account_id", "location"])
     valid = valid_changes(changes, members)
     if as_of is not None:
         valid = valid.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp"))

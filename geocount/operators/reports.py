@@ -226,10 +226,15 @@ def country_share(profiles: DataFrame, rules=None) -> DataFrame:
 def country_site_rollup(profiles: DataFrame, rules=None) -> DataFrame:
     """Counts per (site, location), per location and overall, tagged by ``level``."""
     per_text = located(profiles).groupBy("site_id", "location").agg(F.count(F.lit(1)).alias("n"))
+    # a row that counts nothing gives the overall level even without profiles
+    nothing = profiles.sparkSession.range(1).select(
+        F.lit(None).cast("int").alias("site_id"), F.lit(None).cast("string").alias("location"), F.lit(0).cast("long").alias("n")
+    )
     rolled = (
-        with_resolution(per_text, rules)
+        with_resolution(per_text.unionByName(nothing), rules)
         .rollup(RESOLVED, "site_id")
         .agg(F.sum("n").alias("profiles"), F.grouping_id().alias("_gid"))
+        .where((F.col("profiles") > 0) | (F.col("_gid") == 3))
     )
     level = (
         F.when(F.col("_gid") == 0, "site_location").when(F.col("_gid") == 1, "location").otherwise("all")

@@ -50,7 +50,7 @@ def country_count_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_report_as_of(
-    spark: SparkSession, tables_dir: str, as_of: str = "2025-07-01 00:00:00"
+    spark: SparkSession, tables_dir: str, as_of: str = "2025-07-01 00:00:00+00:00"
 ) -> DataFrame:
     return C.country_report_as_of(
         tables.members(spark, tables_dir), tables.profile_changes(spark, tables_dir), as_of

@@ -87,15 +87,14 @@ def report_upsert_by_date(
 ) -> DataFrame:
     """Write the report under ``run_date``, replacing only that date's rows; return them.
 
-    The target is partitioned by ``run_date`` and written with dynamic
-    partition overwrite, so a rerun of the same date replaces its partition
+    The target is partitioned by ``run_date`` and only the date's own folder is
+    overwritten.  A rerun replaces its rows even if the new report is empty,
     and other dates stay untouched.
     """
     path = path or f"{output_root(spark)}/country_report_by_date"
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     report = R.country_report(bind_profiles(tables.members(spark, tables_dir)))
-    dated = report.select(F.lit(str(run_date)).cast("date").alias("run_date"), "location", "count")
-    overwrite_parquet(single_writer(dated), path, partition_by=["run_date"])
+    single_writer(report.select("location", "count")).write.mode("overwrite").parquet(f"{path}/run_date={run_date}")
     schema = T.StructType(
         [
             T.StructField("run_date", T.DateType()),

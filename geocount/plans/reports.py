@@ -93,7 +93,7 @@ def site_internationality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_country_report(
-    spark: SparkSession, tables_dir: str, since: str = "2026-01-01 00:00:00"
+    spark: SparkSession, tables_dir: str, since: str = "2026-01-01 00:00:00+00:00"
 ) -> DataFrame:
     return R.active_country_report(tables.members(spark, tables_dir), since)
 

@@ -41,7 +41,7 @@ class JdbcTable:
     url: str
     table: str
     driver: str | None = None
-    properties: dict[str, str] = field(default_factory=dict)
+    properties: dict[str, str] = field(default_factory=dict, repr=False)  # may hold a password
     partition_column: str | None = None
     lower_bound: int | None = None
     upper_bound: int | None = None
@@ -57,6 +57,8 @@ class JdbcTable:
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format("jdbc").options(**self.options()).option("fetchsize", str(self.fetch_size))
         if self.partition_column and self.num_partitions:
+            if self.lower_bound is None or self.upper_bound is None:
+                raise ValueError("a partition column needs a lower and an upper bound")
             reader = (
                 reader.option("partitionColumn", self.partition_column)
                 .option("lowerBound", str(self.lower_bound))
