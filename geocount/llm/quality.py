@@ -122,27 +122,38 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(votes), pa.array(rows, pa.binary())], names=["votes", "features"])
 
 
+def _train(good: np.ndarray):
+    """Train the scorer on the drawn documents in one task; returns the weights, the bias last."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, SIZE + len(RULES))
+        y = good[rows["votes"].to_numpy()].astype(np.float32)
+        weights, bias, speed = np.zeros(x.shape[1], np.float32), 0.0, np.zeros(x.shape[1] + 1)
+        for _ in range(300):
+            wrong = 1 / (1 + np.exp(-(x @ weights + bias))) - y
+            speed = 0.9 * speed - 2.0 * np.append(x.T @ wrong / len(x) + 1e-5 * weights, wrong.mean())
+            weights, bias = (weights + speed[:-1]).astype(np.float32), float(bias + speed[-1])
+        return pa.table({"weights": pa.array([np.append(weights.astype(np.float64), bias).tobytes()], pa.binary())})
+
+    return run
+
+
 def fit(docs: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
     """Learn from the texts of ``docs`` alone.
 
     The votes of all documents count; at most about ``fit_rows`` documents,
-    chosen by a hash of the id, train the scorer.
+    chosen by a hash of the id, train the scorer in one task.  Only the vote
+    counts and the weights reach the driver.
     """
     docs = docs.select("doc_id", "text")
     counts = np.zeros(3 ** len(RULES))
     for votes, count in docs.select("text").mapInArrow(_count_votes, "votes long, count long").groupBy("votes").agg(F.sum("count")).collect():
         counts[votes] = count
-    good = posterior(counts)
     draw = F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    rows = docs.where(draw < fit_rows / max(counts.sum(), 1)).select("text").mapInArrow(_describe, "votes long, features binary").toArrow()
-    x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, SIZE + len(RULES))
-    y = (good[rows["votes"].to_numpy()] if len(x) else np.empty(0)).astype(np.float32)
-    model, speed = QualityModel(np.zeros(x.shape[1], np.float32), 0.0), np.zeros(x.shape[1] + 1)
-    for _ in range(300 if len(x) else 0):
-        wrong = 1 / (1 + np.exp(-(x @ model.weights + model.bias))) - y
-        speed = 0.9 * speed - 2.0 * np.append(x.T @ wrong / len(x) + 1e-5 * model.weights, wrong.mean())
-        model = QualityModel((model.weights + speed[:-1]).astype(np.float32), float(model.bias + speed[-1]))
-    return model
+    drawn = docs.where(draw < fit_rows / max(counts.sum(), 1)).select("text").mapInArrow(_describe, "votes long, features binary")
+    trained = drawn.groupBy().applyInArrow(_train(posterior(counts)), "weights binary").first()
+    found = np.frombuffer(trained.weights) if trained else np.zeros(SIZE + len(RULES) + 1)
+    return QualityModel(found[:-1].astype(np.float32), float(found[-1]))
 
 
 def classify(docs: DataFrame, model: QualityModel) -> DataFrame:
