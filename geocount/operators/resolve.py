@@ -13,20 +13,18 @@ keeps its own value.
 
 Two physical strategies give the same answer:
 
-* :class:`RuleSet` compiles a rule table of bounded size into one ``CASE``
+* :class:`RuleSet` compiles the few hundred built-in rules into one ``CASE``
   expression whose branches are ordered by priority.  It runs per row inside
   generated code, needs no join and no shuffle, and stops at the first match.
-  The rule table is collected to the driver only after its row count has been
-  checked against ``max_rules``.
-* :func:`match_all` and :func:`resolve_distinct_by_join` express matching as
-  equi-joins (suffix token = term, and text n-gram = term), so a rule table of
-  any size can be used and every matching rule of a text can be listed.
+* Supplied rule tables, of any size, are matched with equi-joins (suffix token
+  = term, and text n-gram = term) by :func:`winning_rules`.  They are never
+  brought to the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Iterable, Sequence
+from typing import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,30 +32,21 @@ from pyspark.sql import functions as F
 from geocount.functions.location import fold, suffix_token
 from geocount.gazetteer import RULE_SCHEMA, default_rule_rows
 
-# Rule tables up to this many rows are compiled into one expression; larger
-# ones are matched with joins.
-MAX_INLINE_RULES = 4000
-# Up to this many rules the expression is compiled to JVM code; beyond it the
-# generated method could exceed 64 KB, so it is interpreted instead.
-MAX_COMPILED_RULES = 700
-
 RULE_COLUMNS = ("priority", "tier", "kind", "term", "label")
 SUFFIX = "suffix"
 CONTAINS = "contains"
 
 
 class RuleTableError(ValueError):
-    """Raised when a rule table fails validation; carries the failing rows."""
-
-    def __init__(self, failures: list[tuple]):
-        self.failures = failures
-        shown = ", ".join(f"{p}:{t!r}:{r}" for p, t, r in failures[:10])
-        more = "" if len(failures) <= 10 else f" and {len(failures) - 10} more"
-        super().__init__(f"rule table has {len(failures)} invalid rule(s): {shown}{more}")
+    """Raised when a rule table fails validation.
 
+    ``failures`` is the table of every failing row and reason, where the rule
+    table could be read at all; the message counts them and shows a few.
+    """
 
-class RuleTableTooLarge(ValueError):
-    """Raised when a rule table is too large to compile into one expression."""
+    def __init__(self, message: str, failures: DataFrame | None = None):
+        super().__init__(message)
+        self.failures = failures
 
 
 @dataclass(frozen=True)
@@ -79,13 +68,10 @@ def rule_table_failures(rules: DataFrame) -> DataFrame:
     """
     missing = [c for c in RULE_COLUMNS if c not in [x.lower() for x in rules.columns]]
     if missing:
-        raise RuleTableError([(None, None, f"missing_column_{c}") for c in missing])
+        raise RuleTableError(f"rule table lacks the column(s) {', '.join(missing)}")
     r = rules.select(*[F.col(c) for c in RULE_COLUMNS])
-    # The repeat count per priority is a windowed count: one shuffle on priority.
-    from pyspark.sql import Window
-
-    per_priority = Window.partitionBy("priority")
-    r = r.withColumn("_same_priority", F.count(F.lit(1)).over(per_priority))
+    repeated = r.groupBy("priority").agg(F.count(F.lit(1)).alias("_same_priority"))
+    r = r.join(repeated, "priority", "left")
     checks = [
         ("null_priority", F.col("priority").isNull()),
         ("repeated_priority", F.col("priority").isNotNull() & (F.col("_same_priority") > 1)),
@@ -116,119 +102,64 @@ def rule_table_failures(rules: DataFrame) -> DataFrame:
     )
 
 
+def checked_rules(rules: DataFrame) -> DataFrame:
+    """The rule columns of a valid rule table; a table with any invalid row is refused."""
+    failures = rule_table_failures(rules)
+    shown = failures.limit(10).collect()
+    if shown:
+        examples = ", ".join(f"{f.priority}:{f.term!r}:{f.reason}" for f in shown)
+        raise RuleTableError(f"rule table has {failures.count()} invalid entries, such as {examples}", failures)
+    return rules.select(*RULE_COLUMNS)
+
+
 class RuleSet:
-    """A validated rule table of bounded size, compiled into column expressions."""
+    """A few hundred rules compiled into column expressions."""
 
     def __init__(self, rules: Iterable[Rule]):
         self.rules: tuple[Rule, ...] = tuple(sorted(rules, key=lambda r: r.priority))
-        self._sql_cache: dict[tuple, str] = {}
 
     @classmethod
     def default(cls) -> "RuleSet":
         """The built-in gazetteer of 449 rules."""
         return cls(Rule(*row) for row in default_rule_rows())
 
-    @classmethod
-    def from_table(cls, rules: DataFrame, max_rules: int = MAX_INLINE_RULES) -> "RuleSet":
-        """Validate a rule table and load it, refusing tables with any invalid row.
-
-        Only ``max_rules + 1`` rows are ever brought to the driver; a larger
-        table raises :class:`RuleTableTooLarge` so callers switch to the join
-        strategy.
-        """
-        failures = rule_table_failures(rules).limit(1000).collect()
-        if failures:
-            raise RuleTableError([tuple(f) for f in failures])
-        rows = rules.select(*RULE_COLUMNS).limit(max_rules + 1).collect()
-        if len(rows) > max_rules:
-            raise RuleTableTooLarge(f"rule table has more than {max_rules} rows")
-        return cls(Rule(int(r[0]), r[1], r[2], r[3], r[4]) for r in rows)
-
     def to_dataframe(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
             [(r.priority, r.tier, r.kind, r.term, r.label) for r in self.rules], RULE_SCHEMA
         )
 
-    def _condition(self, rule: Rule, token: str, folded: str, whole_word: bool) -> str:
-        if rule.kind == SUFFIX:
-            return f"{token} = {sql_literal(rule.term)}"
-        term = rule.term.lower()
-        cond = f"contains({folded}, {sql_literal(term)})"
-        if whole_word:
-            cond = f"({cond} AND {folded} RLIKE {sql_literal(_whole_word_pattern(rule.term))})"
-        return cond
-
-    def priority_sql(self, token: str, folded: str, whole_word_longest: bool = False) -> str:
+    def priority_sql(self, token: str, folded: str) -> str:
         """SQL text of the ``CASE`` giving the winning rule's priority, or null.
 
         Branches follow precedence, so evaluation stops at the first match.
-        The text is built once per rule set and parsed in one call.  Each
-        branch yields only an integer, which keeps the generated code of a
-        few hundred rules well inside the JVM's 64 KB method limit.
+        Each branch yields only an integer, which keeps the generated code
+        inside the JVM's 64 KB method limit.
         """
-        key = ("priority", token, folded, whole_word_longest)
-        cached = self._sql_cache.get(key)
-        if cached is not None:
-            return cached
-        if whole_word_longest:
-            ordered = sorted(self.rules, key=lambda r: (-len(r.term), r.priority))
-        else:
-            ordered = list(self.rules)
-        if not ordered:
-            text = "CAST(NULL AS INT)"
-        else:
-            branches = [
-                f"WHEN {self._condition(rule, token, folded, whole_word_longest)} THEN {int(rule.priority)}"
-                for rule in ordered
-            ]
-            text = "CASE\n" + "\n".join(branches) + "\nEND"
-        self._sql_cache[key] = text
-        return text
+        if not self.rules:
+            return "CAST(NULL AS INT)"
+        branches = [
+            f"WHEN {token} = {sql_literal(rule.term)} THEN {rule.priority}"
+            if rule.kind == SUFFIX
+            else f"WHEN contains({folded}, {sql_literal(rule.term.lower())}) THEN {rule.priority}"
+            for rule in self.rules
+        ]
+        return "CASE\n" + "\n".join(branches) + "\nEND"
 
     def lookup_sql(self) -> str:
         """SQL text of a literal map from priority to (priority, tier, label)."""
-        key = ("lookup",)
-        cached = self._sql_cache.get(key)
-        if cached is not None:
-            return cached
         if not self.rules:
-            text = "CAST(map() AS MAP<INT, STRUCT<priority: INT, tier: STRING, label: STRING>>)"
-        else:
-            entries = ", ".join(
-                f"{int(r.priority)}, named_struct('priority', CAST({int(r.priority)} AS INT), "
-                f"'tier', {sql_literal(r.tier)}, 'label', {sql_literal(r.label)})"
-                for r in self.rules
-            )
-            text = f"map({entries})"
-        self._sql_cache[key] = text
-        return text
-
-    def annotate(
-        self,
-        df: DataFrame,
-        location: str = "location",
-        into: str = "rule",
-        whole_word_longest: bool = False,
-    ) -> DataFrame:
-        """Add a struct column ``into`` = (priority, tier, label) of the winning rule, or null.
-
-        With ``whole_word_longest`` a contains rule must match as a whole word
-        (no letter or digit just before or after the occurrence), and the rule
-        with the longest term wins, ties going to the lowest priority.
-        """
+            return "CAST(map() AS MAP<INT, STRUCT<priority: INT, tier: STRING, label: STRING>>)"
+        entries = ", ".join(
+            f"{r.priority}, named_struct('priority', {r.priority}, 'tier', {sql_literal(r.tier)}, 'label', {sql_literal(r.label)})"
+            for r in self.rules
+        )
+        return f"map({entries})"
+
+    def annotate(self, df: DataFrame, location: str = "location", into: str = "rule") -> DataFrame:
+        """Add a struct column ``into`` = (priority, tier, label) of the winning rule, or null."""
         token_col, folded_col, priority_col = f"__{into}_token", f"__{into}_folded", f"__{into}_priority"
         staged = df.withColumn(token_col, suffix_token(location)).withColumn(folded_col, fold(location))
-        if len(self.rules) <= MAX_COMPILED_RULES:
-            priority = F.expr(self.priority_sql(f"`{token_col}`", f"`{folded_col}`", whole_word_longest))
-        else:
-            # Very large rule sets run inside a one-element transform: its
-            # lambda is interpreted, so the generated code stays small.
-            case = self.priority_sql("x.t", "x.f", whole_word_longest)
-            priority = F.expr(
-                f"element_at(transform(array(named_struct('t', `{token_col}`, 'f', `{folded_col}`)), "
-                f"x -> {case}), 1)"
-            )
-        staged = staged.withColumn(priority_col, priority)
+        staged = staged.withColumn(priority_col, F.expr(self.priority_sql(f"`{token_col}`", f"`{folded_col}`")))
         winner = F.expr(f"try_element_at({self.lookup_sql()}, `{priority_col}`)")
         return staged.withColumn(into, winner).drop(token_col, folded_col, priority_col)
 
@@ -238,11 +169,6 @@ def sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _whole_word_pattern(term: str) -> str:
-    body = term.lower().replace("\\E", "\\E\\\\E\\Q")
-    return r"(?<![\p{L}\p{Nd}])\Q" + body + r"\E(?![\p{L}\p{Nd}])"
-
-
 def resolved(rule_col: str, location: str) -> Column:
     """The resolved value: the winning rule's label, else the text unchanged."""
     return F.coalesce(F.col(f"{rule_col}.label"), F.col(location))
@@ -256,36 +182,37 @@ def annotate(
 ) -> DataFrame:
     """Add the winning rule struct (priority, tier, label) to every row of ``df``.
 
-    ``rules`` may be a :class:`RuleSet`, a rule-table DataFrame or None for the
-    default rules.  A rule table too large for one expression is resolved with
-    joins over the distinct texts of ``df`` instead.
+    ``rules`` may be a :class:`RuleSet`, None for the default rules, or a rule
+    table of any size, which is validated and then matched with joins.
     """
-    if rules is None:
-        rules = RuleSet.default()
     if isinstance(rules, DataFrame):
-        try:
-            rules = RuleSet.from_table(rules)
-        except RuleTableTooLarge:
-            return _annotate_by_join(df, location, rules, into)
-    return rules.annotate(df, location, into)
+        return annotate_by_join(df, checked_rules(rules), location, into)
+    return (rules or RuleSet.default()).annotate(df, location, into)
+
 
+def annotate_by_join(
+    df: DataFrame, rules: DataFrame, location: str = "location", into: str = "rule", whole_words: bool = False
+) -> DataFrame:
+    """:func:`annotate` with the valid rule table ``rules``; see :func:`winning_rules`.
 
-def _annotate_by_join(df: DataFrame, location: str, rules: DataFrame, into: str) -> DataFrame:
+    Only distinct texts are matched.  Give ``df`` one row per text where you
+    can: a text that many rows hold makes the join back uneven.
+    """
     texts = df.select(F.col(location).alias("location")).where(F.col("location").isNotNull()).distinct()
-    winners = resolve_distinct_by_join(texts, rules).select(
-        F.col("location").alias(f"__{into}_text"),
-        F.struct("priority", "tier", "label").alias(into),
+    winners = winning_rules(texts, rules, whole_words).select(
+        F.col("location").alias(f"__{into}_text"), F.struct("priority", "tier", "label").alias(into)
     )
     return df.join(winners, F.col(location) == F.col(f"__{into}_text"), "left").drop(f"__{into}_text")
 
 
-def contains_matches(texts: DataFrame, rules: DataFrame, location: str = "location") -> DataFrame:
+def contains_matches(texts: DataFrame, rules: DataFrame, location: str = "location", whole_words: bool = False) -> DataFrame:
     """Every (text, contains rule) pair where ``lower(term)`` occurs in ``lower(text)``.
 
     Each text is cut into its substrings whose lengths occur among the
-    lower-cased terms, and these n-grams are equi-joined with the terms.  The
-    set of term lengths is bounded by the longest term, so it is brought to
-    the driver; texts and rules themselves stay distributed.
+    lower-cased terms, and these n-grams are equi-joined with the terms.  With
+    ``whole_words`` only substrings without a letter or digit just before or
+    after them count.  The set of term lengths is bounded by the longest term,
+    so it is brought to the driver; texts and rules themselves stay distributed.
 
     Returns ``location`` plus the rule columns.
     """
@@ -299,13 +226,14 @@ def contains_matches(texts: DataFrame, rules: DataFrame, location: str = "locati
     # All overlapping n-grams of one length come from one regex pass over the
     # lower-cased text (a lookahead capture at every position), which stays
     # linear in the text length even for long texts.
+    before, after = (r"(?<![\p{L}\p{Nd}])", r"(?![\p{L}\p{Nd}])") if whole_words else ("", "")
     lowered = t.select("location", F.lower("location").alias("_lx"))
     per_length = [
-        F.regexp_extract_all(F.col("_lx"), F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in lengths
+        F.regexp_extract_all(F.col("_lx"), F.lit(f"(?s){before}(?=(.{{{n}}}){after})"), 1) for n in lengths
     ]
     grams = lowered.select("location", F.explode(F.flatten(F.array(*per_length))).alias("_key"))
-    # The n-grams are never shuffled: the join keeps only those equal to a
-    # term, and duplicates are removed from that much smaller result.
+    # Duplicates are removed from the join's result, which is much smaller
+    # than the n-grams: it keeps only those equal to a term.
     return grams.join(r, "_key").drop("_key").distinct()
 
 
@@ -321,7 +249,7 @@ def suffix_matches(texts: DataFrame, rules: DataFrame, location: str = "location
     )
 
 
-def match_all(texts: DataFrame, rules: DataFrame, location: str = "location") -> DataFrame:
+def match_all(texts: DataFrame, rules: DataFrame, location: str = "location", whole_words: bool = False) -> DataFrame:
     """Every (text, rule) pair where the rule matches, found with equi-joins only.
 
     ``texts`` should hold distinct texts.  No text is compared with a rule
@@ -330,15 +258,19 @@ def match_all(texts: DataFrame, rules: DataFrame, location: str = "location") ->
 
     Returns ``location, priority, tier, kind, term, label``.
     """
-    return suffix_matches(texts, rules, location).unionByName(contains_matches(texts, rules, location))
+    return suffix_matches(texts, rules, location).unionByName(contains_matches(texts, rules, location, whole_words))
+
 
+def winning_rules(texts: DataFrame, rules: DataFrame, whole_words: bool = False) -> DataFrame:
+    """The winning rule of each distinct ``location`` of ``texts`` that any rule matches.
 
-def resolve_distinct_by_join(texts: DataFrame, rules: DataFrame, location: str = "location") -> DataFrame:
-    """For each distinct text, the winning rule (lowest priority) found with joins.
+    The lowest priority wins.  With ``whole_words``, contains rules match whole
+    words only and the longest term wins, ties going to the lowest priority.
 
-    Returns ``location, priority, tier, label``; texts with no match have nulls.
+    Returns ``location, priority, tier, label``.
     """
-    t = texts.select(F.col(location).alias("location")).where(F.col("location").isNotNull()).distinct()
-    best = match_all(t, rules).groupBy("location").agg(F.min("priority").alias("priority"))
-    r = rules.select("priority", "tier", "label")
-    return t.join(best.join(r, "priority"), "location", "left").select("location", "priority", "tier", "label")
+    length = F.length("term") if whole_words else F.lit(0)
+    found = match_all(texts, rules, whole_words=whole_words).select(
+        "location", F.struct((-length).alias("order"), F.col("priority").cast("int").alias("priority"), "tier", "label").alias("rule")
+    )
+    return found.groupBy("location").agg(F.min("rule").alias("rule")).select("location", "rule.priority", "rule.tier", "rule.label")

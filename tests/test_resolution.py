@@ -13,8 +13,8 @@ from geocount.operators.resolve import (
     RuleSet,
     RuleTableError,
     annotate,
+    checked_rules,
     match_all,
-    resolve_distinct_by_join,
 )
 
 from cases import GOLDEN
@@ -110,7 +110,7 @@ def test_join_strategy_agrees_with_expression(spark, small_tables):
     texts = texts.where(F.col("location").isNotNull() & (F.length("location") > 0)).distinct()
     rules = default_rule_table(spark)
     by_expr = annotate(texts, "location", RuleSet.default()).select("location", F.col("rule.priority").alias("p"))
-    by_join = resolve_distinct_by_join(texts, rules).select("location", F.col("priority").alias("p"))
+    by_join = annotate(texts, "location", rules).select("location", F.col("rule.priority").alias("p"))
     assert sorted(by_expr.collect()) == sorted(by_join.collect())
 
 
@@ -142,8 +142,8 @@ def test_invalid_rule_table_is_refused_with_every_reason(spark):
         "priority int, tier string, kind string, term string, label string",
     )
     with pytest.raises(RuleTableError) as err:
-        RuleSet.from_table(bad)
-    reasons = sorted(((f[0], f[2]) for f in err.value.failures), key=str)
+        checked_rules(bad)
+    reasons = sorted(((f[0], f[2]) for f in err.value.failures.collect()), key=str)
     assert reasons == sorted([(1, "repeated_priority"), (1, "repeated_priority"), (None, "null_priority"),
                               (3, "bad_kind"), (4, "empty_term"), (5, "empty_label"), (6, "unmatchable_suffix"),
                               (7, "unmatchable_suffix")], key=str)
@@ -156,3 +156,32 @@ def test_whole_word_longest_matching(spark, small_tables):
     df = profiles(spark, ["Indiana"] * 4 + ["Mexico City"] * 4 + ["Milwaukee, WI"] * 4)
     got = {r[0]: r[1] for r in corrected_location_counts(df, rules).collect()}
     assert got == {"Indiana": 4, "Mexico": 4, "United States": 4}
+
+
+def test_rule_tables_of_any_size(spark):
+    from geocount.operators import rule_audit as A
+
+    # Made-up rules: town0 to town9999, a shorter term that loses as a whole word, and a suffix.
+    towns = spark.range(10_000).selectExpr(
+        "cast(id + 10 as int) as priority", "'t' as tier", "'contains' as kind", "concat('Town', id, 'x') as term", "concat('L', id) as label"
+    )
+    few = spark.createDataFrame([(1, "t", "contains", "own77", "Short"), (2, "t", "suffix", "ZZ", "Zed")], towns.schema)
+    rules = towns.unionByName(few)
+    df = profiles(spark, ["in town9999x"] * 4 + ["TOWN77x"] * 5 + ["a, ZZ"] * 6 + ["town5xy"] * 7 + [None, ""])
+    got = {r.location: (r.label, r.priority, r.profiles) for r in A.custom_rules_resolution(df, rules).collect()}
+    assert got == {"in town9999x": ("L9999", 10009, 4), "TOWN77x": ("Short", 1, 5), "a, ZZ": ("Zed", 2, 6), "town5xy": ("L5", 15, 7)}
+    assert rows(A.custom_rules_country_report(df, rules)) == [("L5", 7), ("L9999", 4), ("Short", 5), ("Zed", 6)]
+    assert rows(A.corrected_country_report(df, rules)) == [("L77", 5), ("L9999", 4), ("Zed", 6), ("town5xy", 7)]
+    assert rows(A.label_change_report(df, rules)) == [("TOWN77x", "Short", "L77", 5), ("town5xy", "L5", "town5xy", 7)]
+    assert rows(A.rules_swap_impact(df, rules)) == [
+        ("TOWN77x", "Short", 5, 1), ("a, ZZ", "Zed", 6, 1), ("in town9999x", "L9999", 4, 1), ("town5xy", "L5", 7, 1)
+    ]
+    assert rows(A.rule_conflicts(df, rules)) == [(1, 87, "Short", "L77", 1, 5)]
+    broken = rules.selectExpr("priority", "tier", "kind", "term", "'' as label")
+    with pytest.raises(RuleTableError) as err:
+        A.custom_rules_resolution(df, broken)
+    assert err.value.failures.count() == 10_002
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
