@@ -249,11 +249,7 @@ def country_site_rollup(profiles: DataFrame, rules=None) -> DataFrame:
 
 def signups_by_country_year(profiles: DataFrame, rules=None) -> DataFrame:
     """Distinct new profiles per (creation year, resolved location), with running totals."""
-    ids = (
-        located(profiles)
-        .select(utc_year("creation_date").alias("year"), "location", "id")
-        .distinct()
-    )
+    ids = located(profiles).select(utc_year("creation_date").alias("year"), "location", "id")
     counts = (
         with_resolution(ids, rules)
         .groupBy("year", RESOLVED)
@@ -297,7 +293,7 @@ def country_rank_by_year(profiles: DataFrame, rules=None) -> DataFrame:
 
 def distinct_accounts_per_country(profiles: DataFrame, rules=None) -> DataFrame:
     """Distinct accounts and distinct profile ids per resolved location."""
-    pairs = located(profiles).select("location", "account_id", "id").distinct()
+    pairs = located(profiles).select("location", "account_id", "id")
     return (
         with_resolution(pairs, rules)
         .groupBy(RESOLVED)
@@ -439,15 +435,13 @@ def spellings_per_country(profiles: DataFrame, rules=None) -> DataFrame:
         .groupBy("location")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    m = matched_only(per_text, rules)
-    best = Window.partitionBy("country").orderBy(F.col("n").desc(), F.col("location").asc())
     return (
-        m.withColumn("_r", F.row_number().over(best))
+        matched_only(per_text, rules)
         .groupBy("country")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("spellings"),
             F.sum("n").cast("bigint").alias("profiles"),
-            F.max(F.when(F.col("_r") == 1, F.col("location"))).alias("top_spelling"),
+            F.min(F.struct((-F.col("n")).alias("n"), "location"))["location"].alias("top_spelling"),
         )
     )
 
@@ -483,7 +477,7 @@ def active_country_report(profiles: DataFrame, since, rules=None, threshold: int
     before it are left out.
     """
     recent = located(profiles).where(F.col("last_access_date") >= F.lit(since).cast("timestamp"))
-    pairs = recent.select("location", "id").distinct()
+    pairs = recent.select("location", "id")
     return (
         with_resolution(pairs, rules)
         .groupBy(RESOLVED)

@@ -17,8 +17,7 @@ def validate_change_feed(spark: SparkSession, tables_dir: str, path: str | None
         tables.profile_changes(spark, tables_dir), tables.members(spark, tables_dir)
     )
     overwrite_parquet(valid, f"{root}/clean")
-    overwrite_parquet(rejected, f"{root}/quarantine")
-    return rejected
+    return overwrite_parquet(rejected, f"{root}/quarantine")
 
 
 def dedupe_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,16 +28,19 @@ def dedupe_members(spark: SparkSession, tables_dir: str, path: str | None = None
     """One current row per profile id, written as the deduplicated profile table."""
     path = path or f"{output_root(spark)}/members_deduped"
     out = C.dedupe_members(tables.members(spark, tables_dir))
-    overwrite_parquet(out, path)
-    return out
+    return overwrite_parquet(out, path)
 
 
 def apply_profile_changes(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """The profile table after merging the change feed, written and returned."""
+    """The profile table after merging the change feed, written and returned.
+
+    Changes that fail validation are written to ``<path>_quarantine``.
+    """
     path = path or f"{output_root(spark)}/members_current"
-    out = C.apply_profile_changes(tables.members(spark, tables_dir), tables.profile_changes(spark, tables_dir))
-    overwrite_parquet(out, path)
-    return out
+    members, feed = tables.members(spark, tables_dir), tables.profile_changes(spark, tables_dir)
+    overwrite_parquet(C.validate_change_feed(feed, members)[1], f"{path}_quarantine")
+    out = C.apply_profile_changes(members, feed)
+    return overwrite_parquet(out, path)
 
 
 def current_country_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,8 +67,7 @@ def location_history(spark: SparkSession, tables_dir: str, path: str | None = No
     """
     path = path or f"{output_root(spark)}/location_history"
     out = C.location_history(tables.members(spark, tables_dir), tables.profile_changes(spark, tables_dir))
-    overwrite_parquet(out, path)
-    return out
+    return overwrite_parquet(out, path)
 
 
 def country_migrations(spark: SparkSession, tables_dir: str) -> DataFrame:

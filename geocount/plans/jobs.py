@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geocount.operators import reports as R
-from geocount.session import output_root
+from geocount.session import checkpoint_dir, output_root
 from geocount.sources import tables
 from geocount.sources.profiles import bind_profiles
 from geocount.sources.sinks import (
@@ -28,34 +28,39 @@ from geocount.sources.sinks import (
 
 
 def run_country_report(
-    source: DataFrame, target: JdbcTable | str, threshold: int = 3
+    spark: SparkSession, source: DataFrame | JdbcTable, target: JdbcTable | str, threshold: int = 3
 ) -> DataFrame:
     """The whole job: bind, drop empty locations, resolve, count, threshold, append.
 
-    ``source`` is any table holding ``id`` and ``location`` (names matched
+    ``source`` is any table, also one read over JDBC, holding ``id`` and ``location`` (names matched
     ignoring case; a missing one fails before rows are read).  ``target`` is a
     JDBC table or a Parquet folder; rows are appended through one writer, so
     a rerun appends the same rows again.  Returns the report rows.
     """
-    report = R.country_report(bind_profiles(source), threshold=threshold)
-    out = single_writer(report)
+    rows = source.read(spark) if isinstance(source, JdbcTable) else source
+    checkpoint_dir(spark)
+    report = single_writer(R.country_report(bind_profiles(rows), threshold=threshold)).checkpoint()
     if isinstance(target, JdbcTable):
-        target.append(out)
+        target.append(report)
     else:
-        append_parquet(out, target)
+        append_parquet(report, target)
     return report
 
 
 def country_report_job(
     spark: SparkSession,
     tables_dir: str,
-    source: str = "members",
-    target: str | None = None,
+    source: str | JdbcTable = "members",
+    target: str | JdbcTable | None = None,
     threshold: int = 3,
 ) -> DataFrame:
-    """Count profiles per resolved country in ``source`` and append groups above ``threshold``."""
+    """Count profiles per resolved country in ``source`` and append groups above ``threshold``.
+
+    ``source`` names a table of the folder, ``target`` a folder; either may be a JDBC table.
+    """
     target = target or f"{output_root(spark)}/country_report"
-    return run_country_report(tables.read_table(spark, tables_dir, source), target, threshold)
+    rows = source if isinstance(source, JdbcTable) else tables.read_table(spark, tables_dir, source)
+    return run_country_report(spark, rows, target, threshold)
 
 
 def source_binding_check(spark: SparkSession, tables_dir: str, source: str = "members") -> DataFrame:
@@ -117,6 +122,8 @@ def country_report_by_site(
     report = R.country_report_by_site(
         tables.members(spark, tables_dir), tables.sites(spark, tables_dir), threshold=threshold
     )
+    checkpoint_dir(spark)
+    report = report.checkpoint()  # the table may also hold sites of earlier runs
     overwrite_parquet(report, path, partition_by=["site_id"])
     return report
 
@@ -125,13 +132,11 @@ def normalized_profiles(spark: SparkSession, tables_dir: str, path: str | None =
     """Every located profile with its resolved country, written as a profile table."""
     path = path or f"{output_root(spark)}/normalized_profiles"
     out = R.normalized_profiles(tables.members(spark, tables_dir))
-    overwrite_parquet(out, path)
-    return out
+    return overwrite_parquet(out, path)
 
 
 def unparseable_location_rows(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Rows whose location is only commas, written to a quarantine table."""
     path = path or f"{output_root(spark)}/unparseable_locations"
     out = R.unparseable_location_rows(tables.members(spark, tables_dir))
-    overwrite_parquet(out, path)
-    return out
+    return overwrite_parquet(out, path)

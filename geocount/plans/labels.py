@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geocount.operators import classifier as M
 from geocount.operators import labels as L
 from geocount.operators import suggest as S
 from geocount.session import output_root
 from geocount.sources import tables
+from geocount.sources.sinks import overwrite_parquet
 
 
 def consensus_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,10 +30,17 @@ def rule_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_location_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Train on consensus labels, save the model, and return predictions for held-out members."""
+    """Train on consensus labels, save the model, and return predictions for held-out members.
+
+    The predictions and their accuracy are written beside the model, to
+    ``<model_path>_predictions`` and ``<model_path>_accuracy``.
+    """
     model_path = model_path or f"{output_root(spark)}/location_model_holdout"
     model, held_out = M.train_and_evaluate(tables.hand_labels(spark, tables_dir))
     model.write().overwrite().save(model_path)
+    held_out = overwrite_parquet(held_out, f"{model_path}_predictions")
+    right = F.coalesce(F.col("actual") == F.col("predicted"), F.lit(False)).cast("int")
+    overwrite_parquet(held_out.agg(F.count("*").alias("held_out"), F.avg(right).alias("accuracy")), f"{model_path}_accuracy")
     return held_out
 
 

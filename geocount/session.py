@@ -12,6 +12,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The JVM never optimizes methods above 8000 bytes; this splits the rule matcher's.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 OUTPUT_DIR_CONF = "geocount.output.dir"
@@ -27,12 +29,19 @@ def build_session(master: str | None = None, app_name: str = "geocount", **conf:
     return builder.getOrCreate()
 
 
+def _local_folder(spark: SparkSession) -> str:
+    """The warehouse directory, which only a local session can be sure to share with its tasks."""
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"on a cluster, set spark.checkpoint.dir (or {OUTPUT_DIR_CONF} for outputs) to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, used to cut long lineages.
 
-    It comes from ``spark.checkpoint.dir``.  When the session has none, a
-    folder under the warehouse directory is set, so iterative jobs still
-    checkpoint reliably rather than locally.
+    It comes from ``spark.checkpoint.dir``.  A local session without
+    one uses a folder under the warehouse directory; a cluster must name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,7 +49,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        configured = _local_folder(spark) + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -49,8 +58,8 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write the tables they produce.
 
     ``geocount.output.dir`` when set, else a ``geocount`` folder beside the
-    checkpoints in ``spark.checkpoint.dir``, else one in the warehouse
-    directory.
+    checkpoints in ``spark.checkpoint.dir``, else, in a local session, one
+    in the warehouse directory.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
@@ -58,4 +67,4 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/") + "/geocount-tables"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/geocount-tables"
+    return _local_folder(spark) + "/geocount-tables"

@@ -97,8 +97,10 @@ def append_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table; with ``partition_by`` only the partitions present in ``df`` are replaced.
+def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a Parquet table and return it as written, so its rows are computed once.
+
+    With ``partition_by`` only the partitions present in ``df`` are replaced.
 
     Dynamic partition overwrite stages the new files and swaps in each
     partition folder at commit, so other partitions are never touched and a
@@ -108,3 +110,4 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

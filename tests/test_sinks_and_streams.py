@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 
 from geocount.operators import changes as C
 from geocount.operators import reports as R
-from geocount.plans import jobs
+from geocount.plans import changes, jobs
+from geocount.session import output_root
 from geocount.sources.profiles import MissingColumnError, bind_profiles
 from geocount.sources.sinks import JdbcTable, read_csv, write_csv
 from geocount.streaming import jobs as streams
@@ -44,6 +46,29 @@ def test_jdbc_append_twice_doubles_rows(spark):
     assert sorted(rows_of(back.collect())) == sorted(rows_of(report.collect()) * 2)
 
 
+def test_report_job_between_jdbc_tables_appends_again(spark, scratch):
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    source, target = (JdbcTable(url="jdbc:derby:memory:geocount_job;create=true", table=t, driver=driver) for t in ("people", "report"))
+    source.append(spark.createDataFrame([(i, "Spain") for i in range(4)] + [(9, "France")], "id bigint, location string"))
+    for run in (1, 2):
+        assert rows_of(jobs.country_report_job(spark, "", source, target).collect()) == [("Spain", 4)]
+        assert rows_of(target.read(spark).collect()) == [("Spain", 4)] * run
+
+
+def test_cluster_needs_a_shared_folder():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=SimpleNamespace(get=lambda key, default=None: default))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        output_root(cluster)
+
+
+def test_merge_keeps_rejected_changes(spark, small_tables, scratch):
+    path = os.path.join(fresh(scratch), "current")
+    changes.apply_profile_changes(spark, small_tables, path)
+    rejected = changes.validate_change_feed(spark, small_tables)
+    assert rejected.count() > 0
+    assert rows_of(spark.read.parquet(f"{path}_quarantine").collect()) == rows_of(rejected.collect())
+
+
 def test_csv_overwrite_keeps_values_and_is_idempotent(spark, scratch):
     path = os.path.join(fresh(scratch), "report")
     # Made-up report rows with padding, commas, quotes and a line break.
