@@ -38,14 +38,16 @@ def dedupe_members(members: DataFrame, columns: Sequence[str] = MEMBER_COLUMNS)
     The choice is a ``min`` over a struct whose leading fields encode the
     ordering (later access and higher reputation first; a null location sorts
     before any text), computed with partial aggregation so a hot id is
-    reduced map-side.  Applying it to its own output changes nothing.  Only
-    ``columns`` and the ordering columns are read.
+    reduced map-side.  Rows still tied go to the smallest site, then the
+    smallest account, null last.  Applying it to its own output changes
+    nothing.  Only ``columns`` and the ordering columns are read.
     """
     rest = [c for c in MEMBER_COLUMNS if c != "id" and c in columns]
     key = F.struct(
         (-F.unix_micros("last_access_date")).alias("_k1"),
         (-F.col("reputation")).alias("_k2"),
         F.col("location").alias("_k3"),
+        *([F.col("site_id").alias("_k4"), F.col("account_id").isNull().alias("_k5")] if "account_id" in rest else []),
         *[F.col(c) for c in rest],
     )
     best = members.groupBy("id").agg(F.min(key).alias("_best"))

@@ -126,3 +126,30 @@ def predict_unmatched(profiles: DataFrame, labels: DataFrame, min_confidence: fl
         F.col("confidence").cast("double"),
         "profiles",
     )
+
+
+def resolver_comparison(judged: DataFrame, training: DataFrame, rules: DataFrame) -> DataFrame:
+    """Default rules, supplied ``rules`` and the learned model, country by country.
+
+    ``judged`` labels with a country whose member has no ``training`` label
+    are each predicted from their text alone.  Per labelled country: its
+    labels, and for each resolver how many rows it gives this country and
+    how many of those are right.
+    """
+    seen = training.select(F.col("member_id").alias("_seen")).distinct()
+    rows = judged.where(F.col("country").isNotNull()).join(seen, F.col("member_id") == F.col("_seen"), "left_anti")
+    rows = rows.groupBy("location", F.col("country").alias("actual")).agg(F.count("*").alias("n"))
+    both = annotate(annotate(rows, rules=RuleSet.default(), into="_default"), rules=rules, into="_custom")
+    guesses = predict(train(labelled_examples(training)), both)
+    named = {"default": F.col("_default.label"), "custom": F.col("_custom.label"), "model": F.col("predicted")}
+    roles = {"labelled": F.col("actual"), **named}
+    each = F.explode(F.array(*[F.struct(F.lit(role).alias("role"), c.alias("country")) for role, c in roles.items()]))
+    votes = guesses.select("actual", "n", each.alias("vote")).select("n", "vote.*", (F.col("actual") == F.col("vote.country")).alias("right"))
+    total = lambda keep: F.coalesce(F.sum(F.when(keep, F.col("n"))), F.lit(0)).cast("bigint")
+    columns = [total(F.col("role") == "labelled").alias("labelled")]
+    for name in named:
+        columns += [
+            total(F.col("role") == name).alias(f"{name}_predicted"),
+            total((F.col("role") == name) & F.col("right")).alias(f"{name}_correct"),
+        ]
+    return votes.groupBy("country").agg(*columns).where("labelled > 0")

@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark import cloudpickle
 
 from geocount.operators.reports import RESOLVED, located, matched_only, with_resolution
 
-# The Python functions of this module run on executors; shipping them by
-# value means executors need pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # log2 of the HLL sketch size: 2^14 slots give a relative standard error of
 # about 0.8%, so estimates stay well inside 5%.
 HLL_LG_K = 14
@@ -63,55 +55,21 @@ def reputation_quantiles_by_country(profiles: DataFrame, rules=None, accuracy: i
     )
 
 
-SUMMARY_SCHEMA = T.StructType(
-    [T.StructField("location", T.StringType()), T.StructField("estimate", T.LongType()), T.StructField("rows", T.LongType())]
-)
-
-
-def misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition, holding at most ``counters`` texts at a time.
-
-    Each Arrow batch is counted, merged into the summary, and when the summary
-    exceeds ``counters`` entries every count is lowered by the
-    ``(counters + 1)``-th largest and non-positive entries are dropped.  The
-    summary under-counts any text by at most rows / (counters + 1).  The
-    partition's row total is emitted with a null text.
-    """
-    summary = pd.Series(dtype="int64")
-    rows = 0
-    for batch in batches:
-        rows += len(batch)
-        counts = batch["location"].value_counts()
-        summary = summary.add(counts, fill_value=0)
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary - cut
-            summary = summary[summary > 0]
-    out = pd.DataFrame({"location": summary.index.astype(object), "estimate": summary.values.astype("int64")})
-    out["rows"] = 0
-    total = pd.DataFrame({"location": [None], "estimate": [0], "rows": [rows]})
-    yield pd.concat([out, total], ignore_index=True).astype({"estimate": "int64", "rows": "int64"})
-
-
 def approx_top_locations(
     profiles: DataFrame, report_share: float = 0.01, error_share: float = 0.0005
 ) -> DataFrame:
     """Raw texts holding at least ``report_share`` of located rows, with bounded memory.
 
-    Every task keeps a Misra-Gries summary of ``1 / error_share`` counters;
-    the summaries are merged by summing.  Each estimate is below the true
-    count by at most ``error_share`` of all rows, so reporting estimates of
-    at least ``report_share - error_share`` lists every text at the share
-    and none below ``report_share - 2 * error_share``.
+    One mergeable frequent-items sketch is built per task.  A sketch that tracks
+    ``n`` texts errs by at most ``3.5 / n`` of all rows, so reporting estimates of
+    at least ``report_share - error_share`` lists every text at the share and
+    none below ``report_share - 2 * error_share``.
     """
-    counters = int(round(1 / error_share))
-    texts = located(profiles).select("location")
-    summaries = texts.mapInPandas(lambda it: misra_gries(it, counters), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("location").agg(
-        F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows")
-    )
-    total = merged.where(F.col("location").isNull()).select(F.col("rows").alias("n"))
-    heavy = merged.where(F.col("location").isNotNull())
-    return heavy.join(total, how="inner", on=F.col("estimate") >= (F.lit(report_share - error_share) * F.col("n"))).select(
-        "location", F.col("estimate").cast("double").alias("estimated_count")
+    tracked = math.ceil(3.5 / error_share)
+    most = math.ceil(1 / (report_share - 2 * error_share)) + 1  # no more texts than this can be reported
+    found = located(profiles).agg(F.expr(f"approx_top_k(location, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return (
+        found.select("n", F.inline("top").alias("location", "estimate"))
+        .where(F.col("estimate") >= F.lit(report_share - error_share) * F.col("n"))
+        .select("location", F.col("estimate").cast("double").alias("estimated_count"))
     )

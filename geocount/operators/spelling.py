@@ -29,15 +29,10 @@ def spelling_keys(profiles: DataFrame) -> DataFrame:
 def location_spelling_groups(profiles: DataFrame) -> DataFrame:
     """Per spelling key: distinct raw spellings, rows, and the most common spelling."""
     keyed = spelling_keys(profiles)
-    best = Window.partitionBy("key").orderBy(F.col("n").desc(), F.col("location").asc())
-    return (
-        keyed.withColumn("_r", F.row_number().over(best))
-        .groupBy("key")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("spellings"),
-            F.sum("n").cast("bigint").alias("profiles"),
-            F.max(F.when(F.col("_r") == 1, F.col("location"))).alias("top_spelling"),
-        )
+    return keyed.groupBy("key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("spellings"),
+        F.sum("n").cast("bigint").alias("profiles"),
+        F.min(F.struct((-F.col("n")).alias("n"), "location")).getField("location").alias("top_spelling"),
     )
 
 
@@ -94,8 +89,10 @@ def location_alias_components(profiles: DataFrame) -> DataFrame:
     nodes = texts.join(linked, "location", "left").select(
         "location", F.coalesce(F.col("component"), F.col("location")).alias("component")
     )
-    size = Window.partitionBy("component")
-    return nodes.withColumn("size", F.count(F.lit(1)).over(size).cast("bigint"))
+    # Shared accounts tend to join most texts into one component: its rows are
+    # counted map-side, and the join back may split them.
+    sizes = nodes.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
+    return nodes.join(sizes, "component").select("location", "component", "size")
 
 
 def infer_country_via_aliases(profiles: DataFrame, rules=None) -> DataFrame:
@@ -108,9 +105,8 @@ def infer_country_via_aliases(profiles: DataFrame, rules=None) -> DataFrame:
         .groupBy("component", "country")
         .agg(F.sum("n").alias("support"))
     )
-    best = Window.partitionBy("component").orderBy(F.col("support").desc(), F.col("country").asc())
-    winner = support.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).select(
-        "component", F.col("country").alias("inferred_country"), "support"
+    winner = support.groupBy("component").agg(F.min(F.struct((-F.col("support")).alias("less"), "country")).alias("top")).select(
+        "component", F.col("top.country").alias("inferred_country"), (-F.col("top.less")).alias("support")
     )
     return (
         nodes.where(F.col("country").isNull())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from geocount.functions.location import suffix_token
 from geocount.operators.labels import consensus_labels
 from geocount.operators.reports import location_resolution
-from geocount.operators.resolve import CONTAINS, SUFFIX
+from geocount.operators.resolve import CONTAINS, SUFFIX, checked_rules, match_all
 
 MIN_WORD_LENGTH = 3
 
@@ -79,3 +79,27 @@ def suggest_new_rules(
         "rank", "kind", "term", "label", "resolved_profiles", "distinct_locations", "labelled_support",
         "wrong_matches", "precision",
     )
+
+
+def rule_suggestion_precision(profiles: DataFrame, labels: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Per proposed rule: the profiles it would newly resolve and the labels that contradict it.
+
+    Every proposal is judged as if it alone were added after the default
+    rules, so only texts that those leave unmatched count.  A label
+    contradicts when it names another country or none.
+    """
+    counts = profiles.groupBy("location").agg(F.count("*").alias("profiles"))
+    judged = labels.groupBy("location", "country").agg(F.count("*").alias("n"))
+    texts = counts.select("location").union(judged.select("location")).distinct()
+    unmatched = location_resolution(texts).where(F.col("label").isNull()).select("location")
+    rules = checked_rules(proposals)
+    matches = match_all(unmatched, rules).select("priority", "label", "location")
+    gain = matches.join(counts, "location").groupBy("priority").agg(F.sum("profiles").alias("new_profiles"))
+    wrong = F.when(F.col("country") == F.col("label"), 0).otherwise(F.col("n"))
+    checked = matches.join(judged, "location").groupBy("priority").agg(F.sum("n").alias("judged"), F.sum(wrong).alias("contradicted"))
+    none = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    return rules.join(gain, "priority", "left").join(checked, "priority", "left").select(
+        F.col("priority").cast("int"), "term", "label", none("new_profiles").alias("new_profiles"),
+        none("judged").alias("judged"), none("contradicted").alias("contradicted"),
+        ((F.col("judged") - F.col("contradicted")) / F.col("judged")).alias("precision"),
+    )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geocount.operators import changes as C
 from geocount.operators import classifier as M
+from geocount.operators import directory as D
 from geocount.operators import labels as L
 from geocount.operators import suggest as S
 from geocount.session import output_root
@@ -57,3 +59,36 @@ def predict_unmatched_countries(spark: SparkSession, tables_dir: str, model_path
 def suggest_new_rules(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """New rule proposals from unmatched locations, labelled and checked by hand labels."""
     return S.suggest_new_rules(tables.members(spark, tables_dir), tables.hand_labels(spark, tables_dir), k)
+
+
+def _all_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.hand_labels(spark, tables_dir).unionByName(tables.country_labels(spark, tables_dir))
+
+
+def rule_suggestion_precision(spark: SparkSession, tables_dir: str, proposals: str = "place_rules") -> DataFrame:
+    """What each proposed rule would add to the default rules, and how often labels contradict it."""
+    return S.rule_suggestion_precision(
+        tables.members(spark, tables_dir), _all_labels(spark, tables_dir), tables.read_table(spark, tables_dir, proposals)
+    )
+
+
+def resolver_comparison_by_country(spark: SparkSession, tables_dir: str, rules: str = "place_rules") -> DataFrame:
+    """Both rule tables and the learned model on labels that the model has not seen."""
+    return M.resolver_comparison(
+        tables.country_labels(spark, tables_dir), tables.hand_labels(spark, tables_dir), tables.read_table(spark, tables_dir, rules)
+    )
+
+
+def member_country_directory(
+    spark: SparkSession, tables_dir: str, rules: str = "place_rules", path: str | None = None
+) -> DataFrame:
+    """The best-known country of every current profile, written as a table that replaces an earlier one.
+
+    Changes that fail validation are written to ``<path>_quarantine``.
+    """
+    path = path or f"{output_root(spark)}/member_country_directory"
+    members, feed = tables.members(spark, tables_dir), tables.profile_changes(spark, tables_dir)
+    overwrite_parquet(C.validate_change_feed(feed, members)[1], f"{path}_quarantine")
+    current = C.apply_profile_changes(members, feed)
+    rows = D.member_country_directory(current, tables.read_table(spark, tables_dir, rules), _all_labels(spark, tables_dir))
+    return overwrite_parquet(rows, path)

@@ -29,6 +29,10 @@ def hand_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "hand_labels")
 
 
+def country_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "country_labels")
+
+
 def sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sites")
 

@@ -17,6 +17,7 @@ from geocount.functions.time import utc_date, utc_midnight_after
 from geocount.operators import changes as C
 from geocount.operators.reports import RESOLVED, located, matched_only, with_resolution
 from geocount.sources import tables
+from geocount.sources.sinks import overwrite_parquet
 from geocount.streaming.changelog import (
     latest_per_key,
     read_changelog,
@@ -33,9 +34,10 @@ def streaming_country_report(
     """Keep counts per resolved location up to date while profile rows stream in.
 
     A stateful streaming aggregation (state: one count per resolved value)
-    emits, per micro-batch, the new totals of the values it touched; they are
-    upserted by location into the sink table.  The result read back is the
-    latest total of each value above ``threshold``.
+    emits, per micro-batch, the new totals of the values it touched.  The sink
+    table ``current`` keeps one row per location, its latest total.  The result
+    is those above ``threshold``, read from the batches, so that a later run,
+    which replaces the table, leaves it readable.
     """
     source = tables.table_path(tables_dir, "members")
     root = stream_root(spark, "country_report", source)
@@ -54,6 +56,7 @@ def streaming_country_report(
     if log is None:
         return spark.createDataFrame([], "location string, count bigint")
     current = latest_per_key(log, ["location"], "count")
+    overwrite_parquet(current, f"{root}/current")
     return current.where(F.col("count") > F.lit(threshold)).select("location", F.col("count").cast("bigint"))
 
 
@@ -171,36 +174,22 @@ def streaming_current_country_counts(
     )
 
 
-def streaming_daily_change_counts(
-    spark: SparkSession,
-    tables_dir: str,
-    lateness_hours: int = 48,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Counted changes per (day of change, matched country), closing days after a lateness.
-
-    A change counts only if it was received at most ``lateness_hours`` after
-    the end of its day; later ones go to a side table.  The rule depends on
-    each row alone, so batch boundaries never change the result.  A day is
-    emitted to the closed-days table once the stream's received time passes
-    its deadline; the returned result lists every counted (day, country).
-    """
+def _count_daily_changes(
+    spark: SparkSession, tables_dir: str, lateness_hours: int, max_files_per_trigger: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """Process new changes; return all counted days so far, and those that are closed."""
     members = tables.members(spark, tables_dir)
     source = tables.table_path(tables_dir, "profile_changes")
     root = stream_root(spark, f"daily_change_counts_{lateness_hours}h", source)
+    deadline = utc_midnight_after(F.col("day")) + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         valid, _ = _split_valid(batch, members)
         typed = matched_only(valid.where(F.col("op") == "update"))
-        day = utc_date("changed_at")
-        deadline = utc_midnight_after(day) + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
-        marked = typed.select(
-            "change_id", day.alias("day"), "country", "received_at", (F.col("received_at") > deadline).alias("late")
-        )
-        write_batch(marked.where(~F.col("late")).drop("late"), f"{root}/counted", batch_id)
-        write_batch(marked.where(F.col("late")).drop("late"), f"{root}/late", batch_id)
-        seen = batch.agg(F.max("received_at").alias("watermark"))
-        write_batch(seen, f"{root}/watermark", batch_id)
+        marked = typed.select("change_id", utc_date("changed_at").alias("day"), "country", "received_at")
+        write_batch(marked.where(F.col("received_at") <= deadline), f"{root}/counted", batch_id)
+        write_batch(marked.where(F.col("received_at") > deadline), f"{root}/late", batch_id)
+        write_batch(batch.agg(F.max("received_at").alias("received_at")), f"{root}/latest", batch_id)
 
     query = (
         _deduped_change_stream(spark, source, max_files_per_trigger)
@@ -211,24 +200,39 @@ def streaming_daily_change_counts(
         .start()
     )
     run_to_completion(query)
-    log = read_changelog(spark, f"{root}/counted")
-    if log is None:
-        return spark.createDataFrame([], "day date, country string, changes bigint")
-    return log.groupBy("day", "country").agg(F.countDistinct("change_id").cast("bigint").alias("changes"))
+    log, latest = read_changelog(spark, f"{root}/counted"), read_changelog(spark, f"{root}/latest")
+    if log is None or latest is None:
+        empty = spark.createDataFrame([], "day date, country string, changes bigint")
+        return empty, empty
+    counts = log.groupBy("day", "country").agg(F.count("*").alias("changes"))
+    closed = counts.where(deadline < latest.agg(F.max("received_at")).scalar())
+    overwrite_parquet(closed, f"{root}/closed")
+    return counts, closed
 
 
-def closed_daily_change_counts(spark: SparkSession, tables_dir: str, lateness_hours: int = 48) -> DataFrame:
-    """The days of :func:`streaming_daily_change_counts` whose deadline the stream has passed."""
-    source = tables.table_path(tables_dir, "profile_changes")
-    root = stream_root(spark, f"daily_change_counts_{lateness_hours}h", source)
-    counted = read_changelog(spark, f"{root}/counted")
-    marks = read_changelog(spark, f"{root}/watermark")
-    if counted is None or marks is None:
-        return spark.createDataFrame([], "day date, country string, changes bigint")
-    watermark = marks.agg(F.max("watermark")).first()[0]
-    deadline = utc_midnight_after(F.col("day")) + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
-    return (
-        counted.where(deadline <= F.lit(watermark))
-        .groupBy("day", "country")
-        .agg(F.countDistinct("change_id").cast("bigint").alias("changes"))
-    )
+def streaming_daily_change_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    lateness_hours: int = 48,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Counted changes per (day of change, matched country), days still open included.
+
+    A change counts only if it was received at most ``lateness_hours`` after
+    the end of its day; later ones go to a side table.  The rule depends on
+    each row alone, so batch boundaries never change the result.
+    """
+    return _count_daily_changes(spark, tables_dir, lateness_hours, max_files_per_trigger)[0]
+
+
+def closed_daily_change_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    lateness_hours: int = 48,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The days of :func:`streaming_daily_change_counts` whose counts are final, kept in a table of their own.
+
+    A day is closed once the feed has delivered a change after the day's deadline.
+    """
+    return _count_daily_changes(spark, tables_dir, lateness_hours, max_files_per_trigger)[1]

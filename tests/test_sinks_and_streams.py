@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from types import SimpleNamespace
@@ -15,8 +16,10 @@ from geocount.session import output_root
 from geocount.sources.profiles import MissingColumnError, bind_profiles
 from geocount.sources.sinks import JdbcTable, read_csv, write_csv
 from geocount.streaming import jobs as streams
+from geocount.streaming.changelog import stream_root
 
 from conftest import rows_of
+from test_changes import CHANGE_SCHEMA, MEMBER_SCHEMA
 
 
 def fresh(scratch: str) -> str:
@@ -108,11 +111,13 @@ def test_streaming_report_equals_batch_and_resumes(spark, small_tables, scratch)
         halves[1].coalesce(1).write.mode("append").parquet(members_dir)
         got = streams.streaming_country_report(spark, tables_dir, max_files_per_trigger=1)
         again = streams.streaming_country_report(spark, tables_dir, max_files_per_trigger=1)
+        sink = spark.read.parquet(f"{stream_root(spark, 'country_report', members_dir)}/current")
     finally:
         spark.conf.set("geocount.output.dir", os.path.join(scratch, "tables"))
     want = rows_of(R.country_report(src).collect())
     assert rows_of(got.collect()) == want
     assert rows_of(again.collect()) == want
+    assert rows_of(sink.collect()) == rows_of(R.location_counts(src).collect())  # one current row per location
 
 
 def test_streaming_change_counts_equal_batch_merge(spark, small_tables):
@@ -127,3 +132,22 @@ def test_streaming_dedupe_equals_batch(spark, small_tables):
     batch = C.dedupe_change_feed(spark.read.parquet(f"{small_tables}/profile_changes.parquet"))
     stream = streams.streaming_dedupe_change_feed(spark, small_tables)
     assert rows_of(stream.collect()) == rows_of(batch.collect())
+
+
+def test_closed_days_stay_as_more_changes_arrive(spark, scratch):
+    # Made-up members and changes, delivered in two files.
+    folder = fresh(scratch)
+    day = lambda n, hour=1: dt.datetime(2025, 1, n, hour)
+    member = (1, 1, 1, "a", "Spain", 1, day(1), day(1), None, None, 0, 0, 0)
+    spark.createDataFrame([member], MEMBER_SCHEMA).write.parquet(f"{folder}/members.parquet")
+    deliver = lambda rows: spark.createDataFrame(
+        [(i, 1, 1, "update", "France", made, received) for i, made, received in rows], CHANGE_SCHEMA
+    ).coalesce(1).write.mode("append").parquet(f"{folder}/profile_changes.parquet")
+    closed = lambda: rows_of(streams.closed_daily_change_counts(spark, folder).collect())
+    deliver([(1, day(1), day(1)), (1, day(1), day(1)), (2, day(2), day(2)), (3, day(2), day(4, 0))])
+    assert closed() == []  # the first day's deadline is midnight of day 4, not yet passed
+    deliver([(4, day(4), day(4)), (5, day(1), day(4, 2))])
+    first = (dt.date(2025, 1, 1), "France", 1)
+    assert closed() == [first] == closed()
+    counted = rows_of(streams.streaming_daily_change_counts(spark, folder).collect())
+    assert counted == [first, (dt.date(2025, 1, 2), "France", 2), (dt.date(2025, 1, 4), "France", 1)]
