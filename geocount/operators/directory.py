@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geocount.operators.reports import located, matched_only
 from geocount.operators.resolve import annotate_by_join, checked_rules
+from geocount.session import checkpoint_dir
 
 
 def member_country_directory(profiles: DataFrame, rules: DataFrame, labels: DataFrame) -> DataFrame:
@@ -52,9 +53,11 @@ def bio_words_by_country(profiles: DataFrame, k: int = 20, rules=None) -> DataFr
     """
     text = F.lower(F.regexp_replace("about_me", r"<[^>]*>", " "))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"(\p{L}+)"), 1))
-    rows = matched_only(profiles.where(F.col("about_me").isNotNull()).select("id", "location", "about_me"), rules)
-    uses = rows.select("id", "country", F.explode(words).alias("word")).distinct()
-    members = rows.where(F.size(words) > 0).select("id", "country").distinct().groupBy("country").agg(F.count("*").alias("members"))
+    rows = matched_only(profiles.where(F.col("about_me").isNotNull()).select("id", "location", words.alias("words")), rules)
+    checkpoint_dir(profiles.sparkSession)
+    rows = rows.select("id", "country", "words").checkpoint()  # read several times below
+    uses = rows.select("id", "country", F.explode("words").alias("word")).distinct()
+    members = rows.where(F.size("words") > 0).select("id", "country").distinct().groupBy("country").agg(F.count("*").alias("members"))
     users = uses.groupBy("country", "word").agg(F.count("*").alias("users"))
     everywhere = users.groupBy("word").agg(F.sum("users").alias("all_users"))
     everyone = members.agg(F.sum("members")).scalar()
