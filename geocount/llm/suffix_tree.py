@@ -1,38 +1,44 @@
 """Score texts with a probabilistic suffix tree over words.
 
 The tree holds contexts of one to ``DEPTH`` words.  A context is a candidate
-if some word follows it in at least ``LEAST_SHARE`` of all tokens, and it stays
-if its next-word distribution diverges enough from that of the context one
-word shorter.  A token is scored in the longest context held, smoothed with
+if some word follows it at least ``LEAST_COUNT`` times, and it stays if the
+context one word shorter stays and its next-word distribution diverges enough
+from that one's.  A token is scored in the longest context held, smoothed with
 the shorter ones and at last with single-word frequencies.
 
-The least share bounds the size of the tree for any corpus, so it can be sent
-to all executors.  The frequencies of single words have no such bound: words
-too rare for the tree are joined with their counts instead.
+The tree grows with the corpus and is a distributed table.  A token's log
+probability is a sum of weights, one for each sequence of words that ends at
+the token or just before it.  So a text is scored by looking up its sequences
+in any order: frequent ones, of which there is a bounded number, in arrays sent
+to all executors, and the others in buckets where texts and tree meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocount.llm.frequency import class_of, frequency_classes
 from geocount.llm.rows import row_key, settle
-from geocount.llm.words import LOWER, Words, rolling, words_of
+from geocount.llm.words import LOWER, Words, pack, unpack, words_of
 
 DEPTH = 3
-LEAST_SHARE = 2e-6  # of all tokens, for a word after a context
+LEAST_COUNT = 2  # occurrences of a word after a context
+FREQUENT_SHARE = 2e-6  # of all tokens, for sequences whose weights are sent to all executors
 COMMON_SHARE = 2.5e-7  # of all tokens, for words whose counts are sent to all executors
 LEAST_GAIN = 10.0  # log-likelihood (nats) that a context must gain
 DISCOUNT = 0.5
-GRAM_BITS = 22
 TASK_TOKENS = 4_000_000
+FILTER_BITS = 28
 END = np.uint64(0x5851F42D4C957F2D)  # the token after the last word
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -40,17 +46,33 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
-def _grams(tokens: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the sequences of ``length`` tokens within documents."""
-    hashes = rolling(tokens, length)
-    last = np.repeat(bounds[1:], np.diff(bounds))[: len(hashes)]
-    starts = np.flatnonzero(np.arange(len(hashes)) + length <= last)
-    return starts, hashes[starts]
+def _sequences(tokens: np.ndarray, length: int) -> np.ndarray:
+    """Keys of all sequences of ``length`` tokens, by start; that of a sequence and a next token is ``key * BASE + token``."""
+    keys = np.zeros(max(len(tokens) - length + 1, 0), np.uint64)
+    for k in range(length):
+        keys = keys * BASE + tokens[k : k + len(keys)]
+    return keys
 
 
-def _all_grams(words: Words) -> np.ndarray:
-    tokens, bounds = _tokens(words)
-    return np.concatenate([_grams(tokens, bounds, n)[1] for n in range(2, DEPTH + 2)])
+def _starts(bounds: np.ndarray, length: int) -> np.ndarray:
+    """Positions at which a sequence of ``length`` tokens fits in its document."""
+    last = np.repeat(bounds[1:], np.diff(bounds))
+    return np.flatnonzero(np.arange(len(last)) + length <= last)
+
+
+def _edges(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket begins in sorted keys."""
+    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    """The bucket of a key, as in ``_edges``."""
+    return F.shiftrightunsigned(F.shiftrightunsigned(key, 32) * F.lit(buckets).cast("long"), 32).cast("int")
+
+
+def _heads(keys: np.ndarray) -> np.ndarray:
+    """First positions of equal keys in a sorted array."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,27 +92,125 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(held)
 
 
-def _count_grams(classes: np.ndarray, least: float):
-    """Exact counts of the sequences that may be frequent enough."""
-    floor, names = class_of(least), ["length", "gram", "context", "word", "count"]
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bit for the leading bits of each ``sequence``: a filter of fixed size that lets all of them through, and some others."""
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(sequence, {64 - FILTER_BITS}) & 63 as int))")
+    rows = keys.groupBy(F.shiftrightunsigned("sequence", 70 - FILTER_BITS).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    own = keys >> np.uint64(64 - FILTER_BITS)
+    return (bits[own >> np.uint64(6)] >> (own & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+@contextmanager
+def _free_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete shuffle files when the query that wrote them ends, not when the driver next collects garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+_PACKED = "bucket int, contexts binary, shorter binary, sizes binary, words binary, counts binary"
+_FOLLOWERS = "bucket int, gram long, context long, parent long, count long, seen long, rest double"
+_WEIGHTS = "sequence long, count long, chance double, weight double"
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _list_followers(length: int, buckets: int, chosen: np.ndarray | None):
+    """Contexts of ``length - 1`` tokens, if the shorter one may be chosen, with the tokens that follow them, by bucket of contexts."""
+
+    def packed(held: list) -> pa.RecordBatch:
+        gram, context, shorter, word = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(gram)
+        first = _heads(gram[order])
+        counts, at = np.diff(np.append(first, len(gram))), order[first]
+        order = np.argsort(context[at])
+        counts, at = counts[order], at[order]
+        context, shorter, word = context[at], shorter[at], word[at]
+        edges, rows = _edges(context, buckets), []
+        for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+            if a < b:
+                heads = _heads(context[a:b])
+                sizes = np.diff(np.append(heads, b - a)).astype(np.uint32)
+                parts = context[a:b][heads], shorter[a:b][heads], sizes, word[a:b], counts[a:b].astype(np.uint32)
+                rows.append((bucket, *map(pack, parts)))
+        types = pa.int32(), *[pa.binary()] * 5
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=_names(_PACKED))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
         for batch in batches:
             for words in words_of(batch["text"], LOWER):
                 tokens, bounds = _tokens(words)
-                for length in range(2, DEPTH + 2):
-                    starts, hashes = _grams(tokens, bounds, length)
-                    often = classes[hashes >> np.uint64(64 - GRAM_BITS)] >= floor
-                    gram, first, count = np.unique(hashes[often], return_index=True, return_counts=True)
-                    at = starts[often][first]
-                    columns = gram, rolling(tokens, length - 1)[at], tokens[at + length - 1], count
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(gram), length, np.int32)), *(pa.array(c.view(np.int64)) for c in columns)], names=names
-                    )
+                at = _starts(bounds, length)
+                shorter = _sequences(tokens, length - 2)[at + 1]
+                if chosen is not None:
+                    passed = _passes(chosen, shorter)
+                    at, shorter = at[passed], shorter[passed]
+                if len(at):
+                    held.append((_sequences(tokens, length)[at], _sequences(tokens, length - 1)[at], shorter, tokens[at + length - 1]))
+                    n += len(at)
+                if n >= TASK_TOKENS:
+                    yield packed(held)
+                    held, n = [], 0
+        if held:
+            yield packed(held)
 
     return run
 
 
+def _count_followers(table: pa.Table) -> pa.Table:
+    """Exact counts of the tokens that follow a bucket's contexts often enough."""
+    rows = table.to_pylist()
+    sizes = np.concatenate([unpack(r["sizes"], np.uint32) for r in rows])
+    context, shorter = (np.repeat(np.concatenate([unpack(r[c], np.uint64) for r in rows]), sizes) for c in ("contexts", "shorter"))
+    word = np.concatenate([unpack(r["words"], np.uint64) for r in rows])
+    count = np.concatenate([unpack(r["counts"], np.uint32) for r in rows]).astype(np.int64)
+    bucket = rows[0]["bucket"]
+    rows.clear()
+    gram = context * BASE + word
+    order = np.argsort(gram)
+    first = _heads(gram[order])
+    count, at = np.add.reduceat(count[order], first), order[first]
+    contexts, member = np.unique(context[at], return_inverse=True)
+    seen = np.bincount(member, count).astype(np.int64)  # every occurrence of a context is followed by a token
+    often = count >= LEAST_COUNT
+    count, at, member = count[often], at[often], member[often]
+    rest = 1 - np.bincount(member, (count - DISCOUNT) / seen[member], len(contexts))
+    columns = gram[at].view(np.int64), context[at].view(np.int64), (shorter[at] * BASE + word[at]).view(np.int64), count, seen[member], rest[member]
+    return pa.table([pa.array(np.full(len(at), bucket, np.int32)), *map(pa.array, columns)], names=_names(_FOLLOWERS))
+
+
+def _choose_contexts(table: pa.Table) -> pa.Table:
+    """Weights of a bucket's contexts that diverge from the shorter ones, and of the tokens after them."""
+    context, gram, count, seen, rest, shorter = (table[c].to_numpy() for c in ("context", "gram", "count", "seen", "rest", "shorter"))
+    contexts, first, member = np.unique(context, return_index=True, return_inverse=True)
+    chance = (count - DISCOUNT) / seen + rest * shorter
+    # all other tokens have the chance that the shorter context gives them, times the rest
+    others = seen[first] - np.bincount(member, count)
+    gain = np.bincount(member, count * np.log(chance / shorter)) + others * np.log(np.maximum(rest[first], 1e-300))
+    stays = (gain >= LEAST_GAIN) & (rest[first] > 0)
+    own, first = stays[member], first[stays]
+    weight = np.log10(chance[own] / (rest[own] * shorter[own]))
+    return pa.table({
+        "sequence": np.concatenate([gram[own], contexts[stays]]),
+        "count": np.concatenate([count[own], seen[first]]),
+        "chance": pa.concat_arrays([pa.array(chance[own]), pa.nulls(len(first), pa.float64())]),
+        "weight": np.concatenate([weight, np.log10(rest[first])]),
+    })
+
+
 class _Lookup:
     """Positions of 64-bit keys in a sorted array, found for many keys at once."""
 
@@ -122,10 +242,12 @@ class SuffixTree:
     distinct: int
     words: np.ndarray  # common tokens, sorted, and their probabilities
     shares: np.ndarray
-    contexts: np.ndarray  # contexts held, sorted, and what they leave to shorter ones
-    rest: np.ndarray
-    grams: np.ndarray  # context and next word, sorted, and the probability that they add
-    added: np.ndarray
+    # sequence, count, chance, weight: a token after a context, with its chance there, or
+    # (chance null) a context, with the log10 share that it leaves to the shorter one
+    weights: DataFrame | None = None
+    frequent: np.ndarray | None = None  # frequent sequences, sorted, and the sums of their weights
+    sums: np.ndarray | None = None
+    others: np.ndarray | None = None  # filter of the other sequences
 
     def share(self, count: np.ndarray | Column) -> np.ndarray | Column:
         return (count + 0.5) / (self.train_tokens + 0.5 * (self.distinct + 1))
@@ -133,62 +255,55 @@ class SuffixTree:
 
 def fit(docs: DataFrame) -> SuffixTree:
     """Learn a tree from the whole texts of ``docs``."""
+    with _free_shuffles(docs.sparkSession):
+        return _fit(docs)
+
+
+def _fit(docs: DataFrame) -> SuffixTree:
     counts = settle(docs.select("text").mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     common = counts.where(F.col("count") >= COMMON_SHARE * total).toArrow()
     words, word_counts = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
     order = np.argsort(words)
     words, word_counts = words[order], word_counts[order]
-    empty = np.empty(0)
-    tree = SuffixTree(counts, total, distinct, words, empty, empty.astype(np.uint64), empty, empty.astype(np.uint64), empty)
+    tree = SuffixTree(counts, total, distinct, words, np.empty(0))
     tree.shares = tree.share(word_counts)
 
-    least = max(2.0, LEAST_SHARE * total)
-    classes = frequency_classes(docs, _all_grams, GRAM_BITS, LOWER)
-    frequent = (
-        docs.select("text").mapInArrow(_count_grams(classes, least), "length int, gram long, context long, word long, count long")
-        .groupBy("length", "gram").agg(F.first("context").alias("context"), F.first("word").alias("word"), F.sum("count").alias("count"))
-        .where(F.col("count") >= least).toArrow()
-    )
-    length, count = frequent["length"].to_numpy(), frequent["count"].to_numpy().astype(np.float64)
-    gram, context, word = (frequent[c].to_numpy().view(np.uint64) for c in ("gram", "context", "word"))
-    # how often each context occurs; every occurrence is followed by a token
-    seen = dict(zip(rolling(words, 1).tolist(), word_counts.tolist(), strict=True)) | dict(zip(gram.tolist(), count.tolist(), strict=True))
-    # the same words without the first one, to find the shorter context's distribution
-    held: dict[int, float] = {}
-    added = (count - DISCOUNT) / np.array([seen.get(c, np.inf) for c in context.tolist()])
-    shorter = tree.shares[np.searchsorted(words, word)] if len(word) else empty
-    kept = np.zeros(len(gram), bool)
-    for n in range(2, DEPTH + 2):
-        own = np.flatnonzero(length == n)
-        if not len(own):
-            break
-        contexts, member = np.unique(context[own], return_inverse=True)
-        rest = 1 - np.bincount(member, added[own])
-        chance = added[own] + rest[member] * shorter[own]
-        gain = np.bincount(member, count[own] * np.log(chance / shorter[own]))
-        others = np.array([seen[c] for c in contexts.tolist()]) - np.bincount(member, count[own])
-        gain += others * np.log(np.maximum(rest, 1e-12) / np.maximum(1 - np.bincount(member, shorter[own]), 1e-12))
-        stays = (gain >= LEAST_GAIN) & (rest > 0)
-        kept[own] = stays[member]
-        held |= dict(zip(contexts[stays].tolist(), rest[stays].tolist(), strict=True))
-    order = np.flatnonzero(kept)[np.argsort(gram[kept])]
-    tree.grams, tree.added = gram[order], added[order]
-    tree.contexts = np.array(sorted(held), np.uint64)
-    tree.rest = np.array([held[c] for c in tree.contexts.tolist()])
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chances, levels = counts.select(F.col("word").alias("parent"), tree.share(F.col("count")).alias("shorter")), []
+    chosen = None
+    for length in range(2, DEPTH + 2):
+        followers = (
+            docs.select("text").mapInArrow(_list_followers(length, buckets, chosen), _PACKED)
+            .groupBy("bucket").applyInArrow(_count_followers, _FOLLOWERS)
+        )
+        # followers of a context whose shorter context was not chosen find no chance there
+        levels.append(settle(followers.join(chances, "parent").groupBy("bucket").applyInArrow(_choose_contexts, _WEIGHTS)))
+        chances = levels[-1].where("chance is not null").select(F.col("sequence").alias("parent"), F.col("chance").alias("shorter"))
+        if length <= DEPTH:
+            chosen = _filter(levels[-1].where("chance is null"))
+    tree.weights = reduce(DataFrame.unionByName, levels)
+    frequent = tree.weights.where(F.col("count") >= FREQUENT_SHARE * total).select("sequence", "weight").toArrow()
+    tree.frequent, tree.sums = _sum_weights(frequent)
+    tree.others = _filter(tree.weights.where(F.col("count") < FREQUENT_SHARE * total))
     return tree
 
 
+def _sum_weights(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted sequences and their weights; one that is a context and also follows one has two."""
+    sequences, member = np.unique(table["sequence"].to_numpy().view(np.uint64), return_inverse=True)
+    return sequences, np.bincount(member, table["weight"].to_numpy(), len(sequences))
+
+
 _PARTS = "id long, sign int, word long, row int, tokens long, known long, base double, score double"
 
 
 def _score(tree: SuffixTree):
-    words_held, shares, rest, added = tree.words, tree.shares, tree.rest, tree.added
-    contexts_held, grams_held = tree.contexts, tree.grams
-    names = [c.split()[0] for c in _PARTS.split(", ")]
+    words_held, shares, frequent_held, sums_held = tree.words, tree.shares, tree.frequent, np.append(tree.sums, 0.0)
+    names = _names(_PARTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, contexts, grams = _Lookup(words_held), _Lookup(contexts_held), _Lookup(grams_held)
+        common, frequent = _Lookup(words_held), _Lookup(frequent_held)
         for batch in batches:
             ids, signs = batch["id"].to_numpy(), batch["sign"].to_numpy()
             for words in words_of(batch["text"], LOWER):
@@ -197,19 +312,12 @@ def _score(tree: SuffixTree):
                 at = common.find(tokens)
                 rare = at < 0
                 base = np.where(rare, 1.0, np.append(shares, 1.0)[at])
-                chance = base.copy()
-                open_ = np.ones(len(tokens), bool)  # all shorter contexts are held
-                for n in range(1, DEPTH + 1):
-                    starts, hashes = _grams(tokens, bounds, n + 1)
-                    hashes, starts = hashes[open_[starts + n]], starts[open_[starts + n]]
-                    context = contexts.find(rolling(tokens, n)[starts])
-                    hit = context >= 0
-                    open_[:] = False
-                    open_[starts[hit] + n] = True
-                    next_ = grams.find(hashes[hit])
-                    chance[starts[hit] + n] = chance[starts[hit] + n] * rest[context[hit]] + np.append(added, 0.0)[next_]
+                weight = np.zeros(len(tokens))
+                for n in range(1, DEPTH + 2):
+                    starts = _starts(bounds, n)
+                    weight[starts] += sums_held[frequent.find(_sequences(tokens, n)[starts])]
                 k = len(words)
-                sums = [np.bincount(owner, x, k) for x in (np.log10(base), np.log10(chance))]
+                sums = [np.bincount(owner, x, k) for x in (np.log10(base), np.log10(base) + weight)]
                 own = slice(words.row, words.row + k)
                 lost = np.flatnonzero(rare)
                 zero = np.zeros(len(lost), np.int64)
@@ -227,6 +335,89 @@ def _score(tree: SuffixTree):
     return run
 
 
+_WANTED = "bucket int, block long, ids binary, signs binary, sequences binary, sizes binary, owners binary"
+_FOUND = "block long, ids binary, signs binary, sums binary"
+
+
+def _list_sequences(tree: SuffixTree, buckets: int):
+    """Sequences of blocks of documents that are not frequent, with the documents that hold them, by bucket."""
+    frequent_held, others = tree.frequent, tree.others
+
+    def packed(held: list) -> Iterator[pa.RecordBatch]:
+        ids, signs = (np.concatenate([h[k] for h in held]) for k in range(2))
+        block = int.from_bytes(blake2b(ids.tobytes() + signs.tobytes(), digest_size=8).digest(), "little", signed=True)
+        first = np.cumsum([0, *(len(h[0]) for h in held)])
+        for n in range(DEPTH + 1):
+            keys = np.concatenate([h[2][n][0] for h in held])
+            owners = np.concatenate([h[2][n][1] + np.uint32(k) for h, k in zip(held, first, strict=False)])
+            order = np.argsort(keys)
+            keys, owners = keys[order], owners[order]
+            edges, rows = _edges(keys, buckets), []
+            for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+                if a < b:
+                    heads = _heads(keys[a:b])
+                    parts = ids, signs, keys[a:b][heads], np.diff(np.append(heads, b - a)).astype(np.uint32), owners[a:b]
+                    rows.append((bucket, block, *map(pack, parts)))
+            if rows:
+                types = pa.int32(), pa.int64(), *[pa.binary()] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=_names(_WANTED))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, held, total = _Lookup(frequent_held), [], 0
+        for batch in batches:
+            ids, signs = batch["id"].to_numpy(), batch["sign"].to_numpy()
+            for words in words_of(batch["text"], LOWER):
+                tokens, bounds = _tokens(words)
+                owner = np.repeat(np.arange(len(words), dtype=np.uint32), np.diff(bounds))
+                found = []
+                for n in range(1, DEPTH + 2):
+                    starts = _starts(bounds, n)
+                    keys = _sequences(tokens, n)[starts]
+                    left = np.flatnonzero(_passes(others, keys))
+                    left = left[frequent.find(keys[left]) < 0]
+                    found.append((keys[left], owner[starts[left]]))
+                own = slice(words.row, words.row + len(words))
+                held.append((ids[own], signs[own], found))
+                total += len(tokens)
+                if total >= TASK_TOKENS // 2:
+                    yield from packed(held)
+                    held, total = [], 0
+        if held:
+            yield from packed(held)
+
+    return run
+
+
+def _look_up(wanted: pa.Table, weights: pa.Table) -> pa.Table:
+    """Sums of the weights of a bucket's sequences, by block of documents."""
+    held, sums = _sum_weights(weights)
+    lookup, sums, found = _Lookup(held), np.append(sums, 0.0), {}
+    for batch in wanted.to_batches(max_chunksize=1):
+        row = batch.to_pylist()[0]
+        weight = np.repeat(sums[lookup.find(unpack(row["sequences"], np.uint64))], unpack(row["sizes"], np.uint32))
+        own = np.bincount(unpack(row["owners"], np.uint32), weight, len(row["signs"]) // 4)
+        before = found.get(row["block"])
+        found[row["block"]] = row["ids"], row["signs"], own if before is None else own + before[2]
+    rows = [(block, ids, signs, pack(own)) for block, (ids, signs, own) in found.items()]
+    columns = zip(*rows, strict=True) if rows else ([],) * 4
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.binary()] * 3), strict=True)], names=_names(_FOUND))
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Sums of a block's documents over all buckets."""
+    total = sum(unpack(x, np.float64) for x in table["sums"].to_pylist())
+    return pa.table({"id": unpack(table["ids"][0].as_py(), np.int64), "sign": unpack(table["signs"][0].as_py(), np.int32), "score": total})
+
+
+def _rare_weights(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    """``id, sign, score``: what sequences that are not frequent add to the scores."""
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = docs.select(*row_key(), "text").mapInArrow(_list_sequences(tree, buckets), _WANTED)
+    rare = tree.weights.where(F.col("count") < FREQUENT_SHARE * tree.train_tokens).select(_bucket("sequence", buckets).alias("bucket"), "sequence", "weight")
+    found = wanted.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInArrow(_look_up, _FOUND)
+    return found.groupBy("block").applyInArrow(_add_up, "id long, sign int, score double")
+
+
 def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """Log10 probabilities of whole texts.
 
@@ -241,12 +432,16 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     is_rare = F.col("row") == 0
     seen = F.coalesce("count", F.lit(0))
     log = F.when(is_rare, F.log10(tree.share(seen))).otherwise(0.0)
+    scored = parts.join(rare, "word", "left").select(
+        "id", "sign", "row", "tokens", (F.col("known") + (is_rare & (seen > 0)).cast("long")).alias("known"),
+        (F.col("base") + log).alias("base"), (F.col("score") + log).alias("score"),
+    )
+    added = _rare_weights(docs, tree).selectExpr("id", "sign", "0 as row", "0L as tokens", "0L as known", "0D as base", "score")
     return (
-        parts.join(rare, "word", "left").groupBy("id", "sign")
+        scored.unionByName(added).groupBy("id", "sign")
         .agg(
-            F.sum("row").alias("rows"), F.sum("tokens").alias("n_tokens"),
-            F.sum(F.col("known") + (is_rare & (seen > 0)).cast("long")).alias("n_known"),
-            F.sum(F.col("base") + log).alias("base_score"), F.sum(F.col("score") + log).alias("score"),
+            F.sum("row").alias("rows"), F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
+            F.sum("base").alias("base_score"), F.sum("score").alias("score"),
         )
         # rows that are equal in id and text were summed together
         .withColumn("_", F.explode(F.sequence(F.lit(1), F.col("rows"))))

@@ -23,7 +23,6 @@ def documents(spark):
 @pytest.mark.parametrize("common", [1e-4, 5e-3])
 def test_base_scores_match_brute_force(spark, documents, monkeypatch, common):
     monkeypatch.setattr(suffix_tree, "COMMON_SHARE", common)
-    monkeypatch.setattr(suffix_tree, "LEAST_SHARE", 5e-3)
     rows, train, docs, train_docs = documents
     counts = Counter(t for r in train for t in tokens(r[1]))
     total = sum(counts.values())
@@ -38,23 +37,22 @@ def test_base_scores_match_brute_force(spark, documents, monkeypatch, common):
         assert got[doc_id].base_score == pytest.approx(base)
 
 
-def test_contexts_help_and_chances_add_up(spark, documents, monkeypatch):
-    monkeypatch.setattr(suffix_tree, "LEAST_SHARE", 1e-3)
+def test_contexts_help_and_chances_add_up(spark, documents):
     rows, train, docs, train_docs = documents
     tree = suffix_tree.fit(train_docs)
-    assert len(tree.contexts) and (tree.rest > 0).all() and (tree.rest < 1).all()
+    rest = [10**r.weight for r in tree.weights.where("chance is null").collect()]
+    assert rest and min(rest) > 0 and max(rest) < 1
     got = [r for r in suffix_tree.score(docs, tree).collect() if r.id % 5 == 0]
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
 def test_chances_after_a_context_add_up_to_one(spark, documents, monkeypatch):
-    monkeypatch.setattr(suffix_tree, "LEAST_SHARE", 1e-3)
     monkeypatch.setattr(suffix_tree, "DEPTH", 1)
     _, train, _, train_docs = documents
     tree = suffix_tree.fit(train_docs)
     vocabulary = [*sorted({t for r in train for t in tokens(r[1]) if t}), "unseen-word"]
-    held = set(tree.contexts.tolist())
-    start = next(w for w in vocabulary if int(suffix_tree.rolling(hash_of(w), 1)[0]) in held)
+    held = {r.sequence for r in tree.weights.where("chance is null").collect()}
+    start = next(w for w in vocabulary if int(hash_of(w).view("int64")[0]) in held)
 
     def scores(texts):
         rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -76,6 +74,14 @@ def hash_of(word):
     return next(suffix_tree.words_of(pa.array([word]), suffix_tree.LOWER)).hashes
 
 
+def test_sequences_seen_a_few_times_stay_in_a_large_corpus(spark):
+    # made-up words: one phrase three times among two million other tokens
+    other = " ".join(f"w{i % 1000}" for i in range(10_000))
+    docs = spark.createDataFrame([(i, other) for i in range(200)] + [(1000 + i, "seldom seen phrase") for i in range(3)], "doc_id long, text string")
+    (got,) = suffix_tree.score(docs.where("doc_id = 1000"), suffix_tree.fit(docs)).collect()
+    assert got.score > got.base_score + 10
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None), (1, ""), (2, "A b"), (2, "A b"), (3, "a B")], "doc_id long, text string")
     for train in (docs, docs.limit(0)):
