@@ -74,6 +74,56 @@ def hash_of(word):
     return next(suffix_tree.words_of(pa.array([word]), suffix_tree.LOWER)).hashes
 
 
+def plain_tree(texts, depth=3):
+    """Chance of each token after each context held, and what the context leaves to the shorter one."""
+    counts = [Counter() for _ in range(depth + 2)]
+    for text in texts:
+        t = tokens(text)
+        for n in range(1, depth + 2):
+            counts[n].update(tuple(t[i : i + n]) for i in range(len(t) - n + 1))
+    total, distinct = sum(counts[1].values()), len(counts[1])
+
+    def chance(context, word):
+        if not context:
+            return (counts[1][word,] + 0.5) / (total + 0.5 * (distinct + 1))
+        if context not in held:
+            return chance(context[1:], word)
+        return held[context][0].get(word, 0) + held[context][1] * chance(context[1:], word)
+
+    held = {}
+    for n in range(1, depth + 1):
+        after = {}
+        for (*context, word), count in counts[n + 1].items():
+            after.setdefault(tuple(context), {})[word] = count
+        for context, follow in after.items():
+            if n > 1 and context[1:] not in held:
+                continue
+            seen, often = sum(follow.values()), {w: c for w, c in follow.items() if c >= 2}
+            added = {w: (c - 0.5) / seen for w, c in often.items()}
+            rest = 1 - sum(added.values())
+            shorter = {w: chance(context[1:], w) for w in follow}
+            gain = sum(c * math.log((added.get(w, 0) + rest * shorter[w]) / shorter[w]) for w, c in follow.items())
+            if gain >= 10:
+                held[context] = added, rest
+    return held, chance
+
+
+@pytest.mark.parametrize("frequent", [1e-9, 1e-3, 1.0])
+def test_scores_match_a_plain_tree(spark, documents, monkeypatch, frequent):
+    monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", frequent)
+    monkeypatch.setattr(suffix_tree, "TASK_TOKENS", 5000)
+    rows, train, docs, train_docs = documents
+    held, chance = plain_tree([r[1] for r in train])
+    tree = suffix_tree.fit(train_docs)
+    assert tree.weights.where("chance is null").count() == len(held)
+    assert {len(c) for c in held} == {1, 2, 3}
+    got = {r.id: r.score for r in suffix_tree.score(docs, tree).collect()}
+    for doc_id, text, *_ in rows:
+        t = tokens(text)
+        want = sum(math.log10(chance(tuple(t[max(0, i - 3) : i]), w)) for i, w in enumerate(t))
+        assert got[doc_id] == pytest.approx(want)
+
+
 def test_sequences_seen_a_few_times_stay_in_a_large_corpus(spark):
     # made-up words: one phrase three times among two million other tokens
     other = " ".join(f"w{i % 1000}" for i in range(10_000))
