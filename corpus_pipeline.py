@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocount.llm import jaccard, leaks, mixing, quality, repeats
-from geocount.llm.rows import row_key
+from geocount.llm.rows import join_same, row_key
 from geocount.session import output_root
 from geocount.sources.tables import read_table
 
@@ -39,8 +39,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = leaks.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.select(F.col("doc_id").alias("_leak")).distinct(), F.col("doc_id") == F.col("_leak"), "left_anti")
+    row = F.struct("doc_id", F.xxhash64("text").alias("_text"))
+    found = leaks.find_leaks(docs.select(row.alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    leaked = found.select("doc_id.*").distinct()
+    return join_same(docs.withColumn("_text", F.xxhash64("text")), leaked, ["doc_id", "_text"], "left_anti").drop("_text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
