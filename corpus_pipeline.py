@@ -25,10 +25,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = jaccard.similar_documents(docs)
-    copies = found.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("_copy"))
-    return docs.join(copies, row_key()[0] == F.col("_copy"), "left_anti")
+    """Keep the document with the smallest id of each group of near duplicates, and one of rows equal in id and text."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", F.col("text").isNull(), "text"))
+    found = jaccard.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    ids = rows.select("_row", "doc_id").distinct()
+    first = (
+        found.select(F.col("id").alias("_row"), "component_id").distinct().join(ids, "_row")
+        .groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    )
+    return rows.dropDuplicates(["_row"]).join(first.select("first._row"), "_row", "left_semi").drop("_row")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,3 +17,12 @@ def test_leaks_go_by_row_not_by_id(spark, tmp_path):
     kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
     assert kept.columns == ["doc_id", "text"]
     assert {tuple(r) for r in kept.collect()} == {rows[1], rows[3], rows[4]}
+
+
+def test_copies_go_by_row_not_by_id(spark):
+    # made-up texts: equal rows, copies without ids, and a copy that shares its id with another text
+    one, two, three, four = (prose(k * 100) for k in range(4))
+    rows = [(1, one), (1, one), (None, two), (None, two), (5, one), (5, three), (3, four), (2, four), (9, None), (9, None)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, one), (None, two), (5, three), (2, four), (9, None)]))
