@@ -1,7 +1,8 @@
 """Find passages of test items in documents, allowing for edits.
 
 Items and documents are compared as words, in lower case and without
-punctuation.  An item that may be off by ``k`` words is split into ``k + 1``
+punctuation; in scripts written without spaces every character counts as a
+word.  An item that may be off by ``k`` words is split into ``k + 1``
 pieces: wherever it occurs with at most ``k`` edits, one piece is intact.
 Exact piece hits are found with rolling hashes, and the text around each is
 verified with Myers' bit-parallel edit distance over words.
@@ -14,16 +15,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geocount.llm.words import LETTERS, rolling, window_starts, words_of
+from geocount.llm.words import LETTERS, Words, rolling, window_starts, words_of
 
 ERROR_SHARE = 0.1  # edited words allowed, as a share of the item's words
-LEAST_WORDS = 8  # shorter items would match by chance and are left out
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"  # scripts without spaces between words
 BLOCK_ITEMS = 20_000  # test items sent to the executors at once
 
 
+def _words(texts: pa.Array) -> Iterator[Words]:
+    return words_of(pc.replace_substring_regex(texts, UNSPACED, r" \1 "), LETTERS)
+
+
 def best_match(item: list[int], text: list[int], most: int) -> tuple[int, int] | None:
     """Least edit distance of the item to any part of the text, and that part's end; None if above ``most``."""
     where: dict[int, int] = defaultdict(int)
@@ -95,8 +101,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
     that occurs in a document with at most ``error_share`` of its words
     edited: the least number of edits, and the word after the match.
 
-    Items with a null id or fewer than ``LEAST_WORDS`` words are left out, and
-    null or empty texts contain none.  Repeated rows give repeated results.
+    Items too short for an edit are searched for exact occurrences.  Items with
+    a null id or without words are left out, and null or empty texts contain
+    none.  Repeated rows give repeated results.
     """
     docs = docs.select("doc_id", "text")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id long, distance int, end_word long"
@@ -104,7 +111,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
     def searcher(block: _Items):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = [(words.row + doc, *rest) for words in words_of(batch["text"], LETTERS) for doc, *rest in block.find(words.hashes, words.bounds)]
+                found = [(words.row + doc, *rest) for words in _words(batch["text"]) for doc, *rest in block.find(words.hashes, words.bounds)]
                 rows, *columns = zip(*found, strict=True) if found else ([],) * 4
                 types = pa.int64(), pa.int32(), pa.int64()
                 columns = [batch["doc_id"].take(pa.array(rows, pa.int64())), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))]
@@ -119,9 +126,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).distinct().toArrow().combine_chunks()
         if not len(part):
             continue
-        words = [words.hashes[a:b] for words in words_of(part["text"].combine_chunks(), LETTERS) for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-        long_enough = [k for k, w in enumerate(words) if len(w) >= LEAST_WORDS]
-        if long_enough:
+        words = [words.hashes[a:b] for words in _words(part["text"].combine_chunks()) for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+        filled = [k for k, w in enumerate(words) if len(w)]
+        if filled:
             ids = part["item_id"].to_pylist()
-            found = found.unionByName(docs.mapInArrow(searcher(_Items([ids[k] for k in long_enough], [words[k] for k in long_enough], error_share)), schema))
+            found = found.unionByName(docs.mapInArrow(searcher(_Items([ids[k] for k in filled], [words[k] for k in filled], error_share)), schema))
     return found

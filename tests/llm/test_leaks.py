@@ -48,3 +48,11 @@ def test_finds_edited_items_only(spark):
         got = {(r.doc_id, r.item_id, r.distance) for r in find_leaks(docs, tests, block_items=block).collect()}
         assert got == want and {d for *_, d in want} > {0, 1}
     assert find_leaks(docs.limit(0), tests).count() == find_leaks(docs, tests.limit(0)).count() == 0
+
+
+def test_finds_short_items_and_scripts_without_spaces(spark):
+    # made-up items and texts
+    items = [(1, "Who wrote Faust?"), (2, "水在标准大气压下的沸点是多少摄氏度"), (3, "ประเทศไทย"), (4, "?!")]
+    texts = [(1, "He asked: who wrote Faust, and when"), (2, "who wrote a Faust"), (3, "问题：水在标准大气压下的沸点是多少摄氏度？答案"), (4, "水的沸点"), (5, "ในประเทศไทยมี"), (6, "?!")]
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.distance) for r in found.collect()} == {(1, 1, 0), (3, 2, 0), (5, 3, 0)}
