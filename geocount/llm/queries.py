@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocount.llm import jaccard, language, leaks, mixing, nearest, quality, repeats, suffix_tree, tokens, toxicity
+from geocount.llm import jaccard, language, leaks, mixing, nearest, personal, quality, repeats, suffix_tree, tokens, toxicity
 from geocount.sources.tables import read_table
 
 
@@ -73,3 +73,18 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """Components of documents whose sets of three-word shingles are 90% equal or more."""
     found = jaccard.similar_documents(read_table(spark, tables_dir, "documents"), width=3, share=(90, 100))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the kinds with a clear form, and all spans."""
+    found = personal.find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    clear = [kind.name for kind in personal.KINDS[: personal.CLEAR]]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in clear]
+    return found.select("rest.doc_id", *counts, F.sha2(listed(of_kind(*clear)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
