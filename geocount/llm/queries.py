@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocount.llm import jaccard, language, leaks, mixing, nearest, personal, quality, repeats, suffix_tree, tokens, toxicity
+from geocount.llm import codes, jaccard, language, leaks, mixing, nearest, personal, quality, repeats, suffix_tree, tokens, toxicity
+from geocount.llm.rows import join_same, settle
 from geocount.sources.tables import read_table
 
 
@@ -88,3 +91,14 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in clear]
     return found.select("rest.doc_id", *counts, F.sha2(listed(of_kind(*clear)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of 8 entry numbers for all embeddings, their errors, and the errors of all vectors with the same label."""
+    table = read_table(spark, tables_dir, "embeddings").select("vec_id", "label", codes.whole_numbers("embedding", 4096).alias("vector"))
+    books = codes.fit(table)
+    found = settle(codes.encode(table, books).select("rest.*", "code", "error"))
+    by_label = found.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digits = F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    digest = sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return join_same(found, by_label, ["label"]).select("vec_id", digits.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
