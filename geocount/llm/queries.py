@@ -7,7 +7,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocount.llm import codes, jaccard, language, leaks, mixing, nearest, personal, quality, repeats, suffix_tree, tokens, toxicity
+from geocount.llm import codes, divergence, jaccard, language, leaks, mixing, nearest, personal, quality, repeats, suffix_tree, tokens, toxicity
 from geocount.llm.rows import join_same, settle
 from geocount.sources.tables import read_table
 
@@ -102,3 +102,8 @@ def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     digits = F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
     digest = sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
     return join_same(found, by_label, ["label"]).select("vec_id", digits.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words typical of each source."""
+    return divergence.compare_sources(read_table(spark, tables_dir, "documents"))
