@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocount.session import output_root
@@ -23,14 +25,54 @@ def with_key(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*row_key(), *columns)
 
 
+_written: list[list[str]] = []  # folders written within each open ``temporary_tables``
+
+
+def _write(df: DataFrame) -> tuple[str, DataFrame]:
+    path = f"{output_root(df.sparkSession)}/parts/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path, df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Write a table to the session's shared folder and read it from there.
 
     It cuts the lineage as a checkpoint does, but stores compressed columns.
+    The folder stays unless ``temporary_tables`` is open.
     """
-    path = f"{output_root(df.sparkSession)}/parts/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    path, table = _write(df)
+    if _written:
+        _written[-1].append(path)
+    return table
+
+
+@contextmanager
+def settled(df: DataFrame) -> Iterator[DataFrame]:
+    """``settle`` for a table that only the block within needs; its folder is deleted at the end."""
+    path, table = _write(df)
+    try:
+        yield table
+    finally:
+        _delete(df.sparkSession, path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that operators write within the block when it ends.
+
+    Write the results within it: they may still read those tables.
+    """
+    _written.append([])
+    try:
+        yield
+    finally:
+        for path in _written.pop():
+            _delete(spark, path)
 
 
 def join_same(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

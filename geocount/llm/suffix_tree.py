@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocount.llm.rows import row_key, settle
+from geocount.llm.rows import row_key, settle, settled
 from geocount.llm.words import LOWER, Words, pack, unpack, words_of
 
 DEPTH = 3
@@ -37,6 +37,8 @@ LEAST_GAIN = 10.0  # log-likelihood (nats) that a context must gain
 DISCOUNT = 0.5
 TASK_TOKENS = 4_000_000
 FILTER_BITS = 28
+WORD_FILTER_BITS = 26
+SELDOM = np.uint64(1 << 32)  # stands for words that occur too seldom to follow a context often enough
 END = np.uint64(0x5851F42D4C957F2D)  # the token after the last word
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -92,17 +94,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(held)
 
 
-def _filter(keys: DataFrame) -> np.ndarray:
+def _filter(keys: DataFrame, size: int = FILTER_BITS) -> np.ndarray:
     """A bit for the leading bits of each ``sequence``: a filter of fixed size that lets all of them through, and some others."""
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(sequence, {64 - FILTER_BITS}) & 63 as int))")
-    rows = keys.groupBy(F.shiftrightunsigned("sequence", 70 - FILTER_BITS).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(sequence, {64 - size}) & 63 as int))")
+    with settled(keys.groupBy(F.shiftrightunsigned("sequence", 70 - size).alias("at")).agg(F.bit_or(bit).alias("bits"))) as table:
+        rows = table.toArrow()
+    bits = np.zeros(1 << (size - 6), np.uint64)
     bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bits
 
 
 def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    own = keys >> np.uint64(64 - FILTER_BITS)
+    own = keys >> np.uint64(59 - len(bits).bit_length())
     return (bits[own >> np.uint64(6)] >> (own & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
@@ -118,8 +121,8 @@ def _free_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
-_PACKED = "bucket int, contexts binary, shorter binary, sizes binary, words binary, counts binary"
-_FOLLOWERS = "bucket int, gram long, context long, parent long, count long, seen long, rest double"
+_PACKED = "bucket int, tokens array<binary>, counts binary"
+_FOLLOWERS = "gram long, context long, parent long, count long, seen long"
 _WEIGHTS = "sequence long, count long, chance double, weight double"
 
 
@@ -127,39 +130,82 @@ def _names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]
 
 
-def _list_followers(length: int, buckets: int, chosen: np.ndarray | None):
-    """Contexts of ``length - 1`` tokens, if the shorter one may be chosen, with the tokens that follow them, by bucket of contexts."""
+class _Ranks:
+    """Short numbers for tokens: a common token's place by frequency, or the hash itself.
+
+    Packed, the numbers of common tokens take a few bytes where hashes take eight.
+    """
+
+    def __init__(self, words: np.ndarray, shares: np.ndarray):
+        order = np.argsort(-shares, kind="stable")
+        self.words, self.by_rank = words, words[order]
+        self.ranks = np.empty(len(words) + 1, np.uint64)
+        self.ranks[order] = np.arange(len(words))
+
+    def encoder(self, others: np.ndarray):
+        """A function from tokens to numbers; ``others`` is a filter of other tokens, and what it stops becomes ``SELDOM``."""
+        lookup = _Lookup(self.words)
+
+        def encode(tokens: np.ndarray) -> np.ndarray:
+            at = lookup.find(tokens)
+            numbers = np.where(at < 0, tokens, self.ranks[at])
+            rare = np.flatnonzero(at < 0)
+            numbers[rare[~_passes(others, tokens[rare])]] = SELDOM
+            return numbers
+
+        return encode
+
+    def decode(self, numbers: np.ndarray) -> np.ndarray:
+        if not len(self.by_rank):
+            return numbers
+        common = numbers < len(self.by_rank)
+        return np.where(common, self.by_rank[np.where(common, numbers, 0)], numbers)
+
+
+def _list_followers(length: int, buckets: int, ranks: _Ranks, often: np.ndarray, chosen: np.ndarray | None):
+    """Sequences of ``length`` tokens with their counts, by bucket of contexts.
+
+    Left out are sequences whose context without its first token can't have been
+    chosen, and those whose context holds a word that is too seldom.
+    """
 
     def packed(held: list) -> pa.RecordBatch:
-        gram, context, shorter, word = (np.concatenate(x) for x in zip(*held, strict=True))
+        gram, context = (np.concatenate([h[k] for h in held]) for k in range(2))
+        tokens = [np.concatenate([h[2][k] for h in held]) for k in range(length)]
+        held.clear()
         order = np.argsort(gram)
         first = _heads(gram[order])
-        counts, at = np.diff(np.append(first, len(gram))), order[first]
-        order = np.argsort(context[at])
-        counts, at = counts[order], at[order]
-        context, shorter, word = context[at], shorter[at], word[at]
-        edges, rows = _edges(context, buckets), []
-        for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-            if a < b:
-                heads = _heads(context[a:b])
-                sizes = np.diff(np.append(heads, b - a)).astype(np.uint32)
-                parts = context[a:b][heads], shorter[a:b][heads], sizes, word[a:b], counts[a:b].astype(np.uint32)
-                rows.append((bucket, *map(pack, parts)))
-        types = pa.int32(), *[pa.binary()] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=_names(_PACKED))
+        counts, at = np.diff(np.append(first, len(gram))).astype(np.uint32), order[first]
+        bucket = (context[at] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        # sequences that begin alike stand together, which packs well
+        key = bucket
+        for k, bits in enumerate((20, 20, 8)[: length - 1]):
+            key = (key << np.uint64(bits)) | (np.minimum(tokens[k][at], (1 << 20) - 1) >> np.uint64(20 - bits))
+        order = np.argsort(key)
+        counts, at, edges = counts[order], at[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+        filled = np.flatnonzero(np.diff(edges))
+        tokens = [column[at] for column in tokens]
+        return pa.RecordBatch.from_arrays([
+            pa.array(filled, pa.int32()),
+            pa.array([[pack(column[edges[i] : edges[i + 1]]) for column in tokens] for i in filled], pa.list_(pa.binary())),
+            pa.array([pack(counts[edges[i] : edges[i + 1]]) for i in filled], pa.binary()),
+        ], names=_names(_PACKED))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
+        encode, held, n = ranks.encoder(often), [], 0
         for batch in batches:
             for words in words_of(batch["text"], LOWER):
                 tokens, bounds = _tokens(words)
                 at = _starts(bounds, length)
-                shorter = _sequences(tokens, length - 2)[at + 1]
                 if chosen is not None:
-                    passed = _passes(chosen, shorter)
-                    at, shorter = at[passed], shorter[passed]
+                    at = at[_passes(chosen, _sequences(tokens, length - 2)[at + 1])]
+                numbers = encode(tokens)
+                seldom = numbers == SELDOM
+                tokens = np.where(seldom, SELDOM, tokens)
+                for k in range(length - 1):
+                    at = at[~seldom[at + k]]
                 if len(at):
-                    held.append((_sequences(tokens, length)[at], _sequences(tokens, length - 1)[at], shorter, tokens[at + length - 1]))
+                    held.append((_sequences(tokens, length)[at], _sequences(tokens, length - 1)[at], [numbers[at + k] for k in range(length)]))
                     n += len(at)
                 if n >= TASK_TOKENS:
                     yield packed(held)
@@ -170,32 +216,37 @@ def _list_followers(length: int, buckets: int, chosen: np.ndarray | None):
     return run
 
 
-def _count_followers(table: pa.Table) -> pa.Table:
-    """Exact counts of the tokens that follow a bucket's contexts often enough."""
-    rows = table.to_pylist()
-    sizes = np.concatenate([unpack(r["sizes"], np.uint32) for r in rows])
-    context, shorter = (np.repeat(np.concatenate([unpack(r[c], np.uint64) for r in rows]), sizes) for c in ("contexts", "shorter"))
-    word = np.concatenate([unpack(r["words"], np.uint64) for r in rows])
-    count = np.concatenate([unpack(r["counts"], np.uint32) for r in rows]).astype(np.int64)
-    bucket = rows[0]["bucket"]
-    rows.clear()
-    gram = context * BASE + word
-    order = np.argsort(gram)
-    first = _heads(gram[order])
-    count, at = np.add.reduceat(count[order], first), order[first]
-    contexts, member = np.unique(context[at], return_inverse=True)
-    seen = np.bincount(member, count).astype(np.int64)  # every occurrence of a context is followed by a token
-    often = count >= LEAST_COUNT
-    count, at, member = count[often], at[often], member[often]
-    rest = 1 - np.bincount(member, (count - DISCOUNT) / seen[member], len(contexts))
-    columns = gram[at].view(np.int64), context[at].view(np.int64), (shorter[at] * BASE + word[at]).view(np.int64), count, seen[member], rest[member]
-    return pa.table([pa.array(np.full(len(at), bucket, np.int32)), *map(pa.array, columns)], names=_names(_FOLLOWERS))
+def _count_followers(ranks: _Ranks):
+    def run(table: pa.Table) -> pa.Table:
+        """Exact counts of the tokens that follow a bucket's contexts often enough."""
+        packed = table["tokens"].to_pylist()
+        count = np.concatenate([unpack(c, np.uint32) for c in table["counts"].to_pylist()]).astype(np.int64)
+        context, shorter = np.zeros(len(count), np.uint64), np.zeros(len(count), np.uint64)
+        for k in range(len(packed[0])):
+            word = ranks.decode(np.concatenate([unpack(row[k], np.uint64) for row in packed]))
+            if k < len(packed[0]) - 1:
+                context = context * BASE + word
+                shorter = shorter * BASE + word if k else shorter
+        packed.clear()
+        gram = context * BASE + word
+        order = np.argsort(gram)
+        first = _heads(gram[order])
+        count, at = np.add.reduceat(count[order], first), order[first]
+        contexts, member = np.unique(context[at], return_inverse=True)
+        seen = np.bincount(member, count).astype(np.int64)  # every occurrence of a context is followed by a token
+        often = (count >= LEAST_COUNT) & (word[at] != SELDOM)
+        count, at, member = count[often], at[often], member[often]
+        columns = gram[at].view(np.int64), context[at].view(np.int64), (shorter[at] * BASE + word[at]).view(np.int64), count, seen[member]
+        return pa.table([*map(pa.array, columns)], names=_names(_FOLLOWERS))
+
+    return run
 
 
 def _choose_contexts(table: pa.Table) -> pa.Table:
     """Weights of a bucket's contexts that diverge from the shorter ones, and of the tokens after them."""
-    context, gram, count, seen, rest, shorter = (table[c].to_numpy() for c in ("context", "gram", "count", "seen", "rest", "shorter"))
+    context, gram, count, seen, shorter = (table[c].to_numpy() for c in ("context", "gram", "count", "seen", "shorter"))
     contexts, first, member = np.unique(context, return_index=True, return_inverse=True)
+    rest = (1 - np.bincount(member, (count - DISCOUNT) / seen, len(contexts)))[member]
     chance = (count - DISCOUNT) / seen + rest * shorter
     # all other tokens have the chance that the shorter context gives them, times the rest
     others = seen[first] - np.bincount(member, count)
@@ -272,13 +323,17 @@ def _fit(docs: DataFrame) -> SuffixTree:
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chances, levels = counts.select(F.col("word").alias("parent"), tree.share(F.col("count")).alias("shorter")), []
     chosen = None
+    others = counts.where((F.col("count") >= LEAST_COUNT) & (F.col("count") < COMMON_SHARE * total))
+    often, ranks = _filter(others.withColumnRenamed("word", "sequence"), WORD_FILTER_BITS), _Ranks(words, tree.shares)
     for length in range(2, DEPTH + 2):
         followers = (
-            docs.select("text").mapInArrow(_list_followers(length, buckets, chosen), _PACKED)
-            .groupBy("bucket").applyInArrow(_count_followers, _FOLLOWERS)
+            docs.select("text").mapInArrow(_list_followers(length, buckets, ranks, often, chosen), _PACKED)
+            .groupBy("bucket").applyInArrow(_count_followers(ranks), _FOLLOWERS)
         )
-        # followers of a context whose shorter context was not chosen find no chance there
-        levels.append(settle(followers.join(chances, "parent").groupBy("bucket").applyInArrow(_choose_contexts, _WEIGHTS)))
+        with settled(followers) as listed:
+            # the followers of a context find their chances after the shorter one, or none of them if that was not chosen
+            known = listed.join(chances, "parent").select("gram", "context", "count", "seen", "shorter", _bucket("context", buckets).alias("bucket"))
+            levels.append(settle(known.groupBy("bucket").applyInArrow(_choose_contexts, _WEIGHTS)))
         chances = levels[-1].where("chance is not null").select(F.col("sequence").alias("parent"), F.col("chance").alias("shorter"))
         if length <= DEPTH:
             chosen = _filter(levels[-1].where("chance is null"))
