@@ -114,19 +114,32 @@ def _connect_lists(share: tuple[int, int]):
         order = np.lexsort((nodes, sizes, lists))
         lists, nodes, sizes = lists[order], nodes[order], sizes[order]
         bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(lists), -1)[order]
-        labels, found, lag = np.arange(len(lists)), [], 1
+        same = np.concatenate([[False], (lists[1:] == lists[:-1]) & (nodes[1:] == nodes[:-1])])[: len(lists)]
+        # the root of each row's part: the first of its rows
+        roots, found, lag = np.maximum.accumulate(np.where(same, 0, np.arange(len(lists)))), [], 1
         live = np.arange(len(lists) - 1)
         while len(live):
             live = live[live + lag < len(lists)]
             # sorted by size: when the next one is too large, so are those after it
             live = live[(lists[live] == lists[live + lag]) & _similar_enough(share, sizes[live], sizes[live + lag], sizes[live + lag] - sizes[live])]
-            a = live[(labels[live] != labels[live + lag]) & (nodes[live] != nodes[live + lag])]
+            a = live[roots[live] != roots[live + lag]]
             difference = np.bitwise_count(bits[a] ^ bits[a + lag]).sum(axis=1, dtype=np.int64)
             a = a[_similar_enough(share, sizes[a], sizes[a + lag], difference)]
-            found.append(np.stack([nodes[a], nodes[a + lag]]))
-            lowest = np.minimum(labels[a], labels[a + lag])
-            np.minimum.at(labels, a, lowest)
-            np.minimum.at(labels, a + lag, lowest)
+            merged = len(a) > 0
+            while len(a):
+                # each root joins one smaller root, so every pair that is given merges two parts
+                one, two = roots[a], roots[a + lag]
+                high, at = np.unique(np.maximum(one, two), return_index=True)
+                found.append(np.stack([nodes[a[at]], nodes[a[at] + lag]]))
+                roots[high] = np.minimum(one, two)[at]
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+                a = a[roots[a] != roots[a + lag]]
+            if merged:  # lists in one part are done
+                apart = np.zeros(len(lists), bool)
+                first = np.searchsorted(lists, lists)
+                apart[first[roots != roots[first]]] = True
+                live = live[apart[first[live]]]
             lag += 1
         pairs = np.unique(np.sort(np.concatenate([np.empty((2, 0), np.int64), *found], axis=1), axis=0), axis=1)
         return pa.table({"src": pairs[0], "dst": pairs[1]})

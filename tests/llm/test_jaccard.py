@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from geocount.llm import jaccard
@@ -55,6 +57,26 @@ def test_matches_brute_force(spark, monkeypatch, width, share, list_rows, block_
     assert len({c for _, c in want.values()}) < len(rows) - 20
 
 
+@pytest.mark.parametrize("changed", [0, 1, 3])
+def test_links_of_a_list_grow_with_its_length(changed):
+    # one made-up list of near copies: each differs from the first in a few elements
+    rnd, n = np.random.default_rng(changed), 3000
+    bits = np.tile(rnd.integers(0, 256, jaccard.BITMAP_BYTES, np.uint8), (n, 1))
+    for row in bits:
+        row[rnd.integers(0, len(row), changed)] ^= 1
+    table = pa.table({"list": np.zeros(n, np.int64), "node": rnd.permutation(n), "n": np.full(n, 40), "bits": [row.tobytes() for row in bits]})
+    links = jaccard._connect_lists((90, 100))(table)
+    assert len(links) == n - 1
+    lowest = list(range(n))
+    for a, b in sorted(zip(links["src"].to_pylist(), links["dst"].to_pylist(), strict=True)):
+        while lowest[a] != a:
+            a = lowest[a]
+        while lowest[b] != b:
+            b = lowest[b]
+        assert a != b
+        lowest[max(a, b)] = min(a, b)
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c d e", "x"), (4, "a b c d e", "x"), (4, "a b c d e", "x"), (6, None, "x"), (7, "", "x"), (8, "A B", "x"), (9, "a\tb", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
