@@ -93,7 +93,7 @@ class _Items:
             yield doc, self.ids[item], distance, end
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE, block_items: int = BLOCK_ITEMS, least_words: int = 1) -> DataFrame:
     """Documents that contain a test item with few edits.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
@@ -102,7 +102,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
     edited: the least number of edits, and the word after the match.
 
     Items too short for an edit are searched for exact occurrences.  Items with
-    a null id or without words are left out, and null or empty texts contain
+    a null id or with fewer than ``least_words`` words are left out, and null or empty texts contain
     none.  Repeated rows give repeated results.
     """
     docs = docs.select("doc_id", "text")
@@ -127,7 +127,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
         if not len(part):
             continue
         words = [words.hashes[a:b] for words in _words(part["text"].combine_chunks()) for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-        filled = [k for k, w in enumerate(words) if len(w)]
+        filled = [k for k, w in enumerate(words) if len(w) >= least_words]
         if filled:
             ids = part["item_id"].to_pylist()
             found = found.unionByName(docs.mapInArrow(searcher(_Items([ids[k] for k in filled], [words[k] for k in filled], error_share)), schema))

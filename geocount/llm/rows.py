@@ -28,13 +28,15 @@ def with_key(docs: DataFrame, *columns: str) -> DataFrame:
 _written: list[list[str]] = []  # folders written within each open ``temporary_tables``
 
 
-def _write(df: DataFrame) -> tuple[str, DataFrame]:
+def write_table(df: DataFrame) -> tuple[str, DataFrame]:
+    """Write a table to a new folder of the session's shared one; returns the folder and the table read from it."""
     path = f"{output_root(df.sparkSession)}/parts/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return path, df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def delete_table(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``write_table`` made."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
@@ -45,7 +47,7 @@ def settle(df: DataFrame) -> DataFrame:
     It cuts the lineage as a checkpoint does, but stores compressed columns.
     The folder stays unless ``temporary_tables`` is open.
     """
-    path, table = _write(df)
+    path, table = write_table(df)
     if _written:
         _written[-1].append(path)
     return table
@@ -54,11 +56,11 @@ def settle(df: DataFrame) -> DataFrame:
 @contextmanager
 def settled(df: DataFrame) -> Iterator[DataFrame]:
     """``settle`` for a table that only the block within needs; its folder is deleted at the end."""
-    path, table = _write(df)
+    path, table = write_table(df)
     try:
         yield table
     finally:
-        _delete(df.sparkSession, path)
+        delete_table(df.sparkSession, path)
 
 
 @contextmanager
@@ -72,7 +74,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         for path in _written.pop():
-            _delete(spark, path)
+            delete_table(spark, path)
 
 
 def join_same(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
