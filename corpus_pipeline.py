@@ -7,16 +7,15 @@ takes each document.  ``tables_dir`` holds the benchmark to keep out.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocount.llm import jaccard, leaks, mixing, quality, repeats
-from geocount.llm.rows import join_same, row_key
-from geocount.session import output_root
+from geocount.llm.rows import delete_table, join_same, row_key, temporary_tables, write_table
 from geocount.sources.tables import read_table
 
+LEAST_ITEM_WORDS = 5  # shorter benchmark items are phrases that clean documents hold as well
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -26,14 +25,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one of rows equal in id and text."""
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", F.col("text").isNull(), "text"))
-    found = jaccard.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
-    ids = rows.select("_row", "doc_id").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", F.col("text").isNull(), "text").alias("row"))
+    found = jaccard.similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = rows.select("row", "doc.doc_id").distinct()
     first = (
-        found.select(F.col("id").alias("_row"), "component_id").distinct().join(ids, "_row")
-        .groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+        found.select(F.col("id").alias("row"), "component_id").distinct().join(ids, "row")
+        .groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
     )
-    return rows.dropDuplicates(["_row"]).join(first.select("first._row"), "_row", "left_semi").drop("_row")
+    return rows.dropDuplicates(["row"]).join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,20 +42,26 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    row = F.struct("doc_id", F.xxhash64("text").alias("_text"))
-    found = leaks.find_leaks(docs.select(row.alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
-    leaked = found.select("doc_id.*").distinct()
-    return join_same(docs.withColumn("_text", F.xxhash64("text")), leaked, ["doc_id", "_text"], "left_anti").drop("_text")
+    """Drop documents that contain a benchmark item of ``LEAST_ITEM_WORDS`` words or more."""
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("sign"))
+    texts = rows.select(F.struct("doc_id", "sign").alias("doc_id"), "doc.text")
+    found = leaks.find_leaks(texts, read_table(spark, tables_dir, "benchmark"), least_words=LEAST_ITEM_WORDS)
+    return join_same(rows, found.select("doc_id.*").distinct(), ["doc_id", "sign"], "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that the mixture takes, with ``copies`` and ``finish``, its order."""
-    taken = mixing.mix_sources(docs).where("copies > 0").select(
-        F.col("id").alias("_id"), F.col("sign").alias("_sign"), "copies", "finish"
-    ).dropDuplicates(["_id", "_sign"])
-    key, sign = row_key()
-    return docs.join(taken, (key == F.col("_id")) & (sign == F.col("_sign"))).drop("_id", "_sign")
+    """Keep the documents that the mixture takes, with ``copies`` and ``finish``, its order.
+
+    Where the documents have a column of that name, an underscore is added to the new one's.
+    """
+    taken = mixing.mix_sources(docs.select("doc_id", "text", "source")).where("copies > 0")
+    taken = taken.select("id", "sign", "copies", "finish").dropDuplicates(["id", "sign"])
+    rows, held, names = docs.select(F.struct("*").alias("doc"), *row_key()), {c.lower() for c in docs.columns}, []
+    for name in ("copies", "finish"):
+        while name in held:
+            name += "_"
+        names.append(name)
+    return rows.join(taken, ["id", "sign"]).select("doc.*", F.col("copies").alias(names[0]), F.col("finish").alias(names[1]))
 
 
 STAGES = [
@@ -69,10 +74,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``tables_dir``; each stage's result is written and read again."""
-    docs, folder = read_table(spark, tables_dir, "documents"), f"{output_root(spark)}/corpus/{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES, 1):
-        path = f"{folder}/{number}"
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    """Apply all stages to the documents of ``tables_dir``.
+
+    Each stage's result is written and read again.  Then what the stage wrote
+    on the way is deleted, and so is the result of the stage before.
+    """
+    docs, before = read_table(spark, tables_dir, "documents"), None
+    for _, stage in STAGES:
+        with temporary_tables(spark):
+            path, docs = write_table(stage(spark, docs, tables_dir))
+        if before:
+            delete_table(spark, before)
+        before = path
     return docs
