@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from geocount.llm.rows import settle
 
-QUERY_BLOCK = 8192  # queries sent to the executors at once
-SEEDS = 2048  # longest candidates, whose scores are the first ones to beat
-TASK_VECTORS = 65536  # candidates that a task arranges at once
+QUERY_BLOCK = 8192  # queries in a task
+CANDIDATE_BLOCK = 65536  # candidates in a task
+LEAST_BLOCKS = 8  # of candidates, so that small tables keep several cores busy
 BUCKET = 1024
 COORDINATE_COSINE = 0.8  # local threshold from which coordinates prune more than lengths
 
@@ -119,24 +119,14 @@ class _Block:
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _search_block(block: _Block):
-    names = ["query_id", "vec_id", "score"]
-
-    def answer(held: list) -> pa.RecordBatch:
-        query, score, vec = block.search(*(np.concatenate(x) for x in zip(*held, strict=True)))
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (block.ids[query], vec, score)], names=names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-        for batch in batches:
-            if len(batch):
-                held.append((batch["vec_id"].to_numpy(), _matrix(batch["vector"])))
-                n += len(batch)
-            if n >= TASK_VECTORS:
-                yield answer(held)
-                held, n = [], 0
-        if held:
-            yield answer(held)
+def _search_block(k: int):
+    def run(asked: pa.Table, pool: pa.Table) -> pa.Table:
+        found = (np.empty(0, np.int64),) * 3
+        if len(asked) and len(pool):
+            ids = asked["vec_id"].to_numpy()
+            query, score, vec = _Block(ids, _matrix(asked["vector"].combine_chunks()), k).search(pool["vec_id"].to_numpy(), _matrix(pool["vector"].combine_chunks()))
+            found = ids[query], vec, score
+        return pa.table([pa.array(x, pa.int64()) for x in found], names=["query_id", "vec_id", "score"])
 
     return run
 
@@ -152,23 +142,20 @@ def largest_products(candidates: DataFrame, queries: DataFrame, k: int = 20, que
     number of components are compared.
     """
     usable = "vec_id is not null and size(vector) > 0"
-    pool = settle(candidates.where(usable).select("vec_id", "vector", F.size("vector").alias("width")).distinct())
-    asked = settle(queries.where(usable).select("vec_id", "vector", F.size("vector").alias("width")).distinct())
-    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    found = pool.select(F.col("vec_id").alias("query_id"), "vec_id", F.lit(0).cast("long").alias("score")).limit(0)
-    for width, count in asked.groupBy("width").count().orderBy("width").collect():
-        own = pool.where(F.col("width") == width).select("vec_id", "vector")
-        seeds = own.orderBy(length.desc(), "vec_id").limit(SEEDS).toArrow().combine_chunks()
-        blocks = -(-count // query_block)
-        for i in range(blocks):
-            rows = asked.where((F.col("width") == width) & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i)).toArrow().combine_chunks()
-            if not len(rows):
-                continue
-            block = _Block(rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks()), k)
-            if len(seeds):
-                query, score, _ = block.search(seeds["vec_id"].to_numpy(), _matrix(seeds["vector"].combine_chunks()))
-                full, first, held = np.unique(query, return_index=True, return_counts=True)
-                block.least[full[held == k]] = score[(first + held - 1)[held == k]]
-            found = found.unionByName(own.mapInArrow(_search_block(block), "query_id long, vec_id long, score long"))
+    pool, asked = (settle(table.where(usable).select("vec_id", "vector", F.size("vector").alias("width")).distinct()) for table in (candidates, queries))
+    query_blocks = max(1, -(-asked.count() // query_block))
+    pool_blocks = max(LEAST_BLOCKS, -(-pool.count() // CANDIDATE_BLOCK))
+
+    def placed(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        """The table's rows in their block, once for each block of the other table."""
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+        return table.select("*", block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+
+    keys = ["width", "query_block", "pool_block"]
+    found = (
+        placed(asked, "query_block", query_blocks, "pool_block", pool_blocks).groupBy(*keys)
+        .cogroup(placed(pool, "pool_block", pool_blocks, "query_block", query_blocks).groupBy(*keys))
+        .applyInArrow(_search_block(k), "query_id long, vec_id long, score long")
+    )
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
