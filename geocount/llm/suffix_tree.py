@@ -122,7 +122,7 @@ def _free_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 _PACKED = "bucket int, tokens array<binary>, counts binary"
-_FOLLOWERS = "gram long, context long, parent long, count long, seen long"
+_FOLLOWERS = "gram long, context long, parent long, count long, seen long, shorter double"
 _WEIGHTS = "sequence long, count long, chance double, weight double"
 
 
@@ -138,7 +138,7 @@ class _Ranks:
 
     def __init__(self, words: np.ndarray, shares: np.ndarray):
         order = np.argsort(-shares, kind="stable")
-        self.words, self.by_rank = words, words[order]
+        self.words, self.by_rank, self.shares = words, words[order], shares[order]
         self.ranks = np.empty(len(words) + 1, np.uint64)
         self.ranks[order] = np.arange(len(words))
 
@@ -218,15 +218,21 @@ def _list_followers(length: int, buckets: int, ranks: _Ranks, often: np.ndarray,
 
 def _count_followers(ranks: _Ranks):
     def run(table: pa.Table) -> pa.Table:
-        """Exact counts of the tokens that follow a bucket's contexts often enough."""
+        """Exact counts of the tokens that follow a bucket's contexts often enough.
+
+        ``shorter``, the token's chance in the context one word shorter, is
+        known here only for common tokens after a single word.
+        """
         packed = table["tokens"].to_pylist()
         count = np.concatenate([unpack(c, np.uint32) for c in table["counts"].to_pylist()]).astype(np.int64)
         context, shorter = np.zeros(len(count), np.uint64), np.zeros(len(count), np.uint64)
         for k in range(len(packed[0])):
-            word = ranks.decode(np.concatenate([unpack(row[k], np.uint64) for row in packed]))
+            number = np.concatenate([unpack(row[k], np.uint64) for row in packed])
+            word = ranks.decode(number)
             if k < len(packed[0]) - 1:
                 context = context * BASE + word
                 shorter = shorter * BASE + word if k else shorter
+        single = len(packed[0]) == 2
         packed.clear()
         gram = context * BASE + word
         order = np.argsort(gram)
@@ -237,7 +243,10 @@ def _count_followers(ranks: _Ranks):
         often = (count >= LEAST_COUNT) & (word[at] != SELDOM)
         count, at, member = count[often], at[often], member[often]
         columns = gram[at].view(np.int64), context[at].view(np.int64), (shorter[at] * BASE + word[at]).view(np.int64), count, seen[member]
-        return pa.table([*map(pa.array, columns)], names=_names(_FOLLOWERS))
+        number = number[at]
+        known = single & (number < len(ranks.shares))
+        chance = pa.array(np.append(ranks.shares, 0.0)[np.where(known, number, len(ranks.shares)).astype(np.int64)], mask=~known)
+        return pa.table([*map(pa.array, columns), chance], names=_names(_FOLLOWERS))
 
     return run
 
@@ -321,9 +330,9 @@ def _fit(docs: DataFrame) -> SuffixTree:
     tree.shares = tree.share(word_counts)
 
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chances, levels = counts.select(F.col("word").alias("parent"), tree.share(F.col("count")).alias("shorter")), []
-    chosen = None
     others = counts.where((F.col("count") >= LEAST_COUNT) & (F.col("count") < COMMON_SHARE * total))
+    chances, levels = others.select(F.col("word").alias("parent"), tree.share(F.col("count")).alias("shorter")), []
+    chosen = None
     often, ranks = _filter(others.withColumnRenamed("word", "sequence"), WORD_FILTER_BITS), _Ranks(words, tree.shares)
     for length in range(2, DEPTH + 2):
         followers = (
@@ -332,7 +341,10 @@ def _fit(docs: DataFrame) -> SuffixTree:
         )
         with settled(followers) as listed:
             # the followers of a context find their chances after the shorter one, or none of them if that was not chosen
-            known = listed.join(chances, "parent").select("gram", "context", "count", "seen", "shorter", _bucket("context", buckets).alias("bucket"))
+            known = listed.where("shorter is null").drop("shorter").join(chances, "parent")
+            if length == 2:
+                known = known.unionByName(listed.where("shorter is not null"))
+            known = known.select("gram", "context", "count", "seen", "shorter", _bucket("context", buckets).alias("bucket"))
             levels.append(settle(known.groupBy("bucket").applyInArrow(_choose_contexts, _WEIGHTS)))
         chances = levels[-1].where("chance is not null").select(F.col("sequence").alias("parent"), F.col("chance").alias("shorter"))
         if length <= DEPTH:
@@ -491,7 +503,9 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         "id", "sign", "row", "tokens", (F.col("known") + (is_rare & (seen > 0)).cast("long")).alias("known"),
         (F.col("base") + log).alias("base"), (F.col("score") + log).alias("score"),
     )
-    added = _rare_weights(docs, tree).selectExpr("id", "sign", "0 as row", "0L as tokens", "0L as known", "0D as base", "score")
+    with _free_shuffles(docs.sparkSession):
+        added = settle(_rare_weights(docs, tree))
+    added = added.selectExpr("id", "sign", "0 as row", "0L as tokens", "0L as known", "0D as base", "score")
     return (
         scored.unionByName(added).groupBy("id", "sign")
         .agg(
