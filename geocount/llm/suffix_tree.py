@@ -36,8 +36,7 @@ COMMON_SHARE = 2.5e-7  # of all tokens, for words whose counts are sent to all e
 LEAST_GAIN = 10.0  # log-likelihood (nats) that a context must gain
 DISCOUNT = 0.5
 TASK_TOKENS = 4_000_000
-FILTER_BITS = 28
-WORD_FILTER_BITS = 26
+FILTER_BITS = 28  # at most, in a filter's address
 SELDOM = np.uint64(1 << 32)  # stands for words that occur too seldom to follow a context often enough
 END = np.uint64(0x5851F42D4C957F2D)  # the token after the last word
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -94,8 +93,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(held)
 
 
-def _filter(keys: DataFrame, size: int = FILTER_BITS) -> np.ndarray:
-    """A bit for the leading bits of each ``sequence``: a filter of fixed size that lets all of them through, and some others."""
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bit for the leading bits of each ``sequence``: a filter that lets all of them through, and some others.
+
+    It has 16 to 32 bits for each sequence, up to a fixed size.
+    """
+    size = min(FILTER_BITS, max(8, (16 * keys.count()).bit_length()))
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(sequence, {64 - size}) & 63 as int))")
     with settled(keys.groupBy(F.shiftrightunsigned("sequence", 70 - size).alias("at")).agg(F.bit_or(bit).alias("bits"))) as table:
         rows = table.toArrow()
@@ -333,7 +336,7 @@ def _fit(docs: DataFrame) -> SuffixTree:
     others = counts.where((F.col("count") >= LEAST_COUNT) & (F.col("count") < COMMON_SHARE * total))
     chances, levels = others.select(F.col("word").alias("parent"), tree.share(F.col("count")).alias("shorter")), []
     chosen = None
-    often, ranks = _filter(others.withColumnRenamed("word", "sequence"), WORD_FILTER_BITS), _Ranks(words, tree.shares)
+    often, ranks = _filter(others.withColumnRenamed("word", "sequence")), _Ranks(words, tree.shares)
     for length in range(2, DEPTH + 2):
         followers = (
             docs.select("text").mapInArrow(_list_followers(length, buckets, ranks, often, chosen), _PACKED)
