@@ -35,7 +35,7 @@ FREQUENT_SHARE = 2e-6  # of all tokens, for sequences whose weights are sent to
 COMMON_SHARE = 2.5e-7  # of all tokens, for words whose counts are sent to all executors
 LEAST_GAIN = 10.0  # log-likelihood (nats) that a context must gain
 DISCOUNT = 0.5
-TASK_TOKENS = 4_000_000
+TASK_TOKENS = 1_500_000
 FILTER_BITS = 28  # at most, in a filter's address
 SELDOM = np.uint64(1 << 32)  # stands for words that occur too seldom to follow a context often enough
 END = np.uint64(0x5851F42D4C957F2D)  # the token after the last word
