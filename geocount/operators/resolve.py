@@ -13,9 +13,9 @@ keeps its own value.
 
 Two physical strategies give the same answer:
 
-* :class:`RuleSet` compiles the few hundred built-in rules into one ``CASE``
-  expression whose branches are ordered by priority.  It runs per row inside
-  generated code, needs no join and no shuffle, and stops at the first match.
+* :class:`RuleSet` turns the few hundred built-in rules into one expression
+  that looks for all terms at once.  It runs per row and needs no join and no
+  shuffle.
 * Supplied rule tables, of any size, are matched with equi-joins (suffix token
   = term, and text n-gram = term) by :func:`winning_rules`.  They are never
   brought to the driver.
@@ -129,21 +129,24 @@ class RuleSet:
         )
 
     def priority_sql(self, token: str, folded: str) -> str:
-        """SQL text of the ``CASE`` giving the winning rule's priority, or null.
+        """SQL text of the winning rule's priority, or null.
 
-        Branches follow precedence, so evaluation stops at the first match.
-        Each branch yields only an integer, which keeps the generated code
-        inside the JVM's 64 KB method limit.
+        The text is searched for all ``contains`` terms at once: one pattern
+        gives, at every position, the first term in order of precedence that
+        begins there.  Terms are data to this expression, not code, so its
+        generated code stays small however many rules there are and however
+        often a plan repeats it.
         """
-        if not self.rules:
-            return "CAST(NULL AS INT)"
-        branches = [
-            f"WHEN {token} = {sql_literal(rule.term)} THEN {rule.priority}"
-            if rule.kind == SUFFIX
-            else f"WHEN contains({folded}, {sql_literal(rule.term.lower())}) THEN {rule.priority}"
-            for rule in self.rules
-        ]
-        return "CASE\n" + "\n".join(branches) + "\nEND"
+        first: dict[str, dict[str, int]] = {SUFFIX: {}, CONTAINS: {}}
+        for rule in self.rules:
+            first[rule.kind].setdefault(rule.term if rule.kind == SUFFIX else rule.term.lower(), rule.priority)
+        found = ["CAST(NULL AS INT)", "CAST(NULL AS INT)"]
+        if first[SUFFIX]:
+            found.append(f"try_element_at({_priority_map(first[SUFFIX])}, {token})")
+        if first[CONTAINS]:
+            terms = f"regexp_extract_all({folded}, {sql_literal(_any_term(first[CONTAINS]))}, 1)"
+            found.append(f"array_min(transform({terms}, term -> try_element_at({_priority_map(first[CONTAINS])}, term)))")
+        return f"least({', '.join(found)})"
 
     def lookup_sql(self) -> str:
         """SQL text of a literal map from priority to (priority, tier, label)."""
@@ -164,6 +167,26 @@ class RuleSet:
         return staged.withColumn(into, winner).drop(token_col, folded_col, priority_col)
 
 
+def _priority_map(priorities: dict[str, int]) -> str:
+    """SQL text of a literal map from term to priority."""
+    return f"map({', '.join(f'{sql_literal(term)}, {priority}' for term, priority in priorities.items())})"
+
+
+def _any_term(terms: Iterable[str]) -> str:
+    """A pattern that captures, without consuming text, the first of ``terms`` that begins at a position.
+
+    Terms are grouped by their first character, so that few are tried.
+    """
+    groups: dict[str, list[str]] = {}
+    for term in terms:
+        groups.setdefault(term[0], []).append(_escape(term[1:]))
+    return f"(?=({'|'.join(f'{_escape(start)}(?:{"|".join(rest)})' for start, rest in groups.items())}))"
+
+
+def _escape(text: str) -> str:
+    return "".join(c if c.isalnum() or ord(c) > 127 else f"\\{c}" for c in text)
+
+
 def sql_literal(text: str) -> str:
     """A Spark SQL string literal for ``text`` (backslashes and quotes escaped)."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
