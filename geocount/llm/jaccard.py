@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocount.llm.frequency import frequency_classes
-from geocount.llm.rows import row_key, settle
+from geocount.llm.rows import free_shuffles, row_key, settle
 from geocount.llm.words import LOWER, mix, pack, shingles_of, unpack, words_of
 from geocount.operators.graph import star_edges
 
@@ -217,6 +217,11 @@ def similar_documents(docs: DataFrame, width: int = 5, share: tuple[int, int] =
     sequence.  Null and empty texts have none and link with nothing.  A null
     id is given as the smallest long.  Rows that share an id are one document.
     """
+    with free_shuffles(docs.sparkSession):
+        return _similar_documents(docs, width, share)
+
+
+def _similar_documents(docs: DataFrame, width: int, share: tuple[int, int]) -> DataFrame:
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(row_key()[0], "text")

@@ -77,6 +77,18 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             delete_table(spark, path)
 
 
+@contextmanager
+def free_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete shuffle files when the query that wrote them ends, not when the driver next collects garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def join_same(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, where nulls are equal too; the keys appear once."""
     right = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})

@@ -16,17 +16,16 @@ to all executors, and the others in buckets where texts and tree meet.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocount.llm.rows import row_key, settle, settled
+from geocount.llm.rows import free_shuffles, row_key, settle, settled
 from geocount.llm.words import LOWER, Words, pack, unpack, words_of
 
 DEPTH = 3
@@ -35,7 +34,7 @@ FREQUENT_SHARE = 2e-6  # of all tokens, for sequences whose weights are sent to
 COMMON_SHARE = 2.5e-7  # of all tokens, for words whose counts are sent to all executors
 LEAST_GAIN = 10.0  # log-likelihood (nats) that a context must gain
 DISCOUNT = 0.5
-TASK_TOKENS = 1_500_000
+TASK_TOKENS = 750_000
 FILTER_BITS = 28  # at most, in a filter's address
 SELDOM = np.uint64(1 << 32)  # stands for words that occur too seldom to follow a context often enough
 END = np.uint64(0x5851F42D4C957F2D)  # the token after the last word
@@ -112,18 +111,6 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[own >> np.uint64(6)] >> (own & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-@contextmanager
-def _free_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Delete shuffle files when the query that wrote them ends, not when the driver next collects garbage."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 _PACKED = "bucket int, tokens array<binary>, counts binary"
 _FOLLOWERS = "gram long, context long, parent long, count long, seen long, shorter double"
 _WEIGHTS = "sequence long, count long, chance double, weight double"
@@ -318,7 +305,7 @@ class SuffixTree:
 
 def fit(docs: DataFrame) -> SuffixTree:
     """Learn a tree from the whole texts of ``docs``."""
-    with _free_shuffles(docs.sparkSession):
+    with free_shuffles(docs.sparkSession):
         return _fit(docs)
 
 
@@ -506,7 +493,7 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         "id", "sign", "row", "tokens", (F.col("known") + (is_rare & (seen > 0)).cast("long")).alias("known"),
         (F.col("base") + log).alias("base"), (F.col("score") + log).alias("score"),
     )
-    with _free_shuffles(docs.sparkSession):
+    with free_shuffles(docs.sparkSession):
         added = settle(_rare_weights(docs, tree))
     added = added.selectExpr("id", "sign", "0 as row", "0L as tokens", "0L as known", "0D as base", "score")
     return (
