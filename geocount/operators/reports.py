@@ -211,15 +211,15 @@ def top_countries_per_site(profiles: DataFrame, k: int = 10, rules=None) -> Data
 def country_share(profiles: DataFrame, rules=None) -> DataFrame:
     """Each resolved location's rows and share of all located rows.
 
-    The denominator is one number computed by its own aggregate, so no
-    window over the whole result (which would run in one task) is needed.
+    The denominator is a scalar subquery, so no window over the whole result
+    (which would run in one task) and no job of its own is needed.
     """
     counts = location_counts(profiles, rules)
-    total = located_profile_count(profiles).first()[0]
+    total = located_profile_count(profiles).scalar()
     return counts.select(
         "location",
         F.col("count").alias("profiles"),
-        (F.col("count") / F.lit(float(total) if total else None)).cast("double").alias("share"),
+        (F.col("count") / F.nullif(total, F.lit(0).cast("long"))).cast("double").alias("share"),
     )
 
 

@@ -142,9 +142,11 @@ def streaming_current_country_counts(
     root = stream_root(spark, "current_country_counts", source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # both tables are written from it
         valid, rejected = _split_valid(batch, members)
         write_batch(valid, f"{root}/valid", batch_id)
         write_batch(rejected, f"{root}/quarantine", batch_id)
+        batch.unpersist()
 
     query = (
         _deduped_change_stream(spark, source, max_files_per_trigger)
@@ -184,12 +186,15 @@ def _count_daily_changes(
     deadline = utc_midnight_after(F.col("day")) + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # three tables are written from it
         valid, _ = _split_valid(batch, members)
         typed = matched_only(valid.where(F.col("op") == "update"))
-        marked = typed.select("change_id", utc_date("changed_at").alias("day"), "country", "received_at")
+        marked = typed.select("change_id", utc_date("changed_at").alias("day"), "country", "received_at").persist()
         write_batch(marked.where(F.col("received_at") <= deadline), f"{root}/counted", batch_id)
         write_batch(marked.where(F.col("received_at") > deadline), f"{root}/late", batch_id)
         write_batch(batch.agg(F.max("received_at").alias("received_at")), f"{root}/latest", batch_id)
+        marked.unpersist()
+        batch.unpersist()
 
     query = (
         _deduped_change_stream(spark, source, max_files_per_trigger)
