@@ -159,7 +159,7 @@ def country_report_as_of(members: DataFrame, changes: DataFrame, as_of, rules=No
 
 def country_count_changes(members: DataFrame, changes: DataFrame, rules=None) -> DataFrame:
     """Profiles per resolved location before and after the merge, and the difference."""
-    before = _resolved_counts(dedupe_members(members), "before", rules)
+    before = _resolved_counts(dedupe_members(members, ["location"]), "before", rules)
     after = _resolved_counts(apply_profile_changes(members, changes), "after", rules)
     both = before.join(after, "location", "full")
     b = F.coalesce(F.col("before"), F.lit(0)).cast("bigint")

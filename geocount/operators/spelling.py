@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geocount.functions.text import mojibake_repair, spelling_key
 from geocount.operators.graph import bipartite_components, components
-from geocount.operators.reports import located, with_resolution
+from geocount.operators.reports import located, matched_only, with_resolution
 from geocount.session import checkpoint_dir
 
 MIN_TYPO_KEY_LENGTH = 4
@@ -36,6 +36,21 @@ def location_spelling_groups(profiles: DataFrame) -> DataFrame:
     )
 
 
+def location_suggestions(profiles: DataFrame, k: int = 5, threshold: int = 3, rules=None) -> DataFrame:
+    """For everything a member may have typed so far, the ``k`` most used spellings that a rule resolves.
+
+    A spelling is offered if its group has more than ``threshold`` profiles.
+    Every beginning of the group's key is a ``prefix``; look up what was typed
+    by its own key.  Spark keeps only ``k`` rows of a prefix per task before
+    they are shuffled, so short prefixes stay cheap.
+    """
+    groups = location_spelling_groups(profiles).where(F.col("profiles") > threshold)
+    offered = matched_only(groups, rules, "top_spelling").select("key", F.col("top_spelling").alias("location"), "profiles")
+    typed = offered.withColumn("prefix", F.explode(F.transform(F.sequence(F.lit(1), F.length("key")), lambda n: F.substring("key", F.lit(1), n))))
+    best = Window.partitionBy("prefix").orderBy(F.col("profiles").desc(), "key")
+    return typed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("prefix", "rank", "location", "profiles")
+
+
 def one_edit_links(keys: DataFrame, min_length: int = MIN_TYPO_KEY_LENGTH) -> DataFrame:
     """Pairs ``src, dst`` of keys at edit distance exactly 1, as a star per shared variant.
 

@@ -13,6 +13,11 @@ def location_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.location_spelling_groups(tables.members(spark, tables_dir))
 
 
+def location_suggestions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The lookup table of a location field that completes what members type."""
+    return S.location_suggestions(tables.members(spark, tables_dir), k)
+
+
 def near_duplicate_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.near_duplicate_location_clusters(tables.members(spark, tables_dir))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from geocount.operators import labels as L
 from geocount.operators import sketches as K
 from geocount.operators import spelling as S
+from geocount.operators.reports import country_share
 from geocount.operators.graph import components
 
 LABEL_SCHEMA = "label_id bigint, member_id bigint, location string, country string, labeler string, labeled_at timestamp"
@@ -166,3 +167,21 @@ def test_suggest_new_rules_prefers_frequent_agreed_terms(spark):
     assert ("suffix", "Scotland") in terms and terms[("suffix", "Scotland")][3] == "United Kingdom"
     assert terms[("suffix", "Scotland")][4] == 6
     assert all(r[2] != "zork" for r in rows)
+
+
+def test_suggestions_complete_what_is_typed(spark):
+    # made-up profiles: spellings of matched places, one too rare, and one that no rule matches
+    used = {"Paris, France": 5, "paris, france ": 2, "Parma, Italy": 7, "Peru": 7, "Poland": 3, "Pluto": 9, "Ünited Kingdom, London": 4, "": 6}
+    df = spark.createDataFrame([(t,) for t, n in used.items() for _ in range(n)] + [(None,)] * 5, "location string")
+    groups = [("paris, france", "Paris, France", 7), ("parma, italy", "Parma, Italy", 7), ("peru", "Peru", 7), ("ünited kingdom, london", "Ünited Kingdom, London", 4)]
+    want = set()
+    for prefix in {key[: n + 1] for key, _, _ in groups for n in range(len(key))}:
+        found = sorted((-n, key, text) for key, text, n in groups if key.startswith(prefix))
+        want |= {(prefix, rank, text, -n) for rank, (n, _, text) in enumerate(found[:2], 1)}
+    assert {tuple(r) for r in S.location_suggestions(df, k=2).collect()} == want
+
+
+def test_shares_add_up(spark):
+    df = spark.createDataFrame([("Peru",), ("in Peru",), ("Pluto",), ("",), (None,)], "location string")
+    assert {(r.location, r.profiles, round(r.share, 6)) for r in country_share(df).collect()} == {("Peru", 2, 0.666667), ("Pluto", 1, 0.333333)}
+    assert country_share(df.limit(0)).collect() == []
