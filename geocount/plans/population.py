@@ -6,8 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geocount.operators import changes as C
 from geocount.operators import directory as D
 from geocount.operators import population as P
+from geocount.operators import recommend
 from geocount.session import checkpoint_dir, output_root
 from geocount.sources import tables
 
@@ -16,6 +18,12 @@ def country_population_balance(spark: SparkSession, tables_dir: str) -> DataFram
     return P.country_population_balance(tables.members(spark, tables_dir), tables.profile_changes(spark, tables_dir))
 
 
+def site_recommendations(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Open sites for each account, from its current profiles and those of accounts with the same sites."""
+    current = C.apply_profile_changes(tables.members(spark, tables_dir), tables.profile_changes(spark, tables_dir))
+    return recommend.site_recommendations(current, tables.read_table(spark, tables_dir, "sites"), k)
+
+
 def retention_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.retention_by_country(tables.members(spark, tables_dir))
 
