@@ -13,7 +13,7 @@ from geocount.operators.resolve import annotate
 YEAR_MICROS = 365 * 86_400_000_000
 
 
-def _profiles_since(members: DataFrame, columns: list[str]) -> DataFrame:
+def profiles_since(members: DataFrame, columns: list[str]) -> DataFrame:
     """One row per profile id with ``columns`` of its current row and ``joined``, its earliest creation."""
     joined = members.groupBy(F.col("id").alias("_id")).agg(F.min("creation_date").alias("joined"))
     return dedupe_members(members, columns).join(joined, F.col("id") == F.col("_id")).drop("_id")
@@ -29,7 +29,7 @@ def country_population_balance(members: DataFrame, changes: DataFrame, rules=Non
     changes it has.
     """
     month = lambda at: F.trunc(utc_date(at), "month")
-    base = _profiles_since(members, ["location"]).select("id", month("joined").alias("first"), "location")
+    base = profiles_since(members, ["location"]).select("id", month("joined").alias("first"), "location")
     made = valid_changes(changes, members).select(
         "member_id", month("changed_at").alias("month"), F.struct("changed_at", "change_id", "op", "location").alias("change")
     )
@@ -76,7 +76,7 @@ def retention_by_country(members: DataFrame, rules=None) -> DataFrame:
     the years.
     """
     end = members.agg(F.max(F.unix_micros("last_access_date"))).scalar()
-    profiles = matched_only(_profiles_since(members, ["location", "last_access_date"]), rules)
+    profiles = matched_only(profiles_since(members, ["location", "last_access_date"]), rules)
     years = lambda until: F.floor((until - F.unix_micros("joined")) / F.lit(YEAR_MICROS)).cast("int")
     stays = profiles.select(
         "country", utc_year("joined").alias("cohort"), years(end).alias("possible"),

@@ -9,6 +9,7 @@ from geocount.operators import changes as C
 from geocount.operators import classifier as M
 from geocount.operators import directory as D
 from geocount.operators import labels as L
+from geocount.operators import publish as P
 from geocount.operators import suggest as S
 from geocount.session import output_root
 from geocount.sources import tables
@@ -79,6 +80,11 @@ def resolver_comparison_by_country(spark: SparkSession, tables_dir: str, rules:
     )
 
 
+def _directory(spark: SparkSession, tables_dir: str, rules: str) -> DataFrame:
+    current = C.apply_profile_changes(tables.members(spark, tables_dir), tables.profile_changes(spark, tables_dir))
+    return D.member_country_directory(current, tables.read_table(spark, tables_dir, rules), _all_labels(spark, tables_dir))
+
+
 def member_country_directory(
     spark: SparkSession, tables_dir: str, rules: str = "place_rules", path: str | None = None
 ) -> DataFrame:
@@ -89,6 +95,17 @@ def member_country_directory(
     path = path or f"{output_root(spark)}/member_country_directory"
     members, feed = tables.members(spark, tables_dir), tables.profile_changes(spark, tables_dir)
     overwrite_parquet(C.validate_change_feed(feed, members)[1], f"{path}_quarantine")
-    current = C.apply_profile_changes(members, feed)
-    rows = D.member_country_directory(current, tables.read_table(spark, tables_dir, rules), _all_labels(spark, tables_dir))
-    return overwrite_parquet(rows, path)
+    return overwrite_parquet(_directory(spark, tables_dir, rules), path)
+
+
+def anonymous_member_extract(
+    spark: SparkSession, tables_dir: str, k: int = 3, rules: str = "place_rules", path: str | None = None
+) -> DataFrame:
+    """Write where members come from as open data; no group stands for ``k`` accounts or fewer."""
+    rows = P.anonymous_extract(_directory(spark, tables_dir, rules), tables.members(spark, tables_dir), k)
+    return overwrite_parquet(rows, path or f"{output_root(spark)}/anonymous_member_extract")
+
+
+def country_estimate_all_members(spark: SparkSession, tables_dir: str, rules: str = "place_rules") -> DataFrame:
+    """How many of all current members come from each country, those of unknown country included."""
+    return P.country_estimates(_directory(spark, tables_dir, rules), tables.members(spark, tables_dir))

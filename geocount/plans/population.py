@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geocount.operators import changes as C
 from geocount.operators import directory as D
 from geocount.operators import population as P
-from geocount.operators import recommend
+from geocount.operators import forecast, recommend
 from geocount.session import checkpoint_dir, output_root
 from geocount.sources import tables
 
@@ -28,6 +28,10 @@ def retention_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.retention_by_country(tables.members(spark, tables_dir))
 
 
+def signup_forecast_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.signup_forecast(tables.members(spark, tables_dir))
+
+
 def bio_words_by_country(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return D.bio_words_by_country(tables.members(spark, tables_dir), k)
 
