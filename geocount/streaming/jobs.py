@@ -67,31 +67,27 @@ def streaming_daily_signups_by_country(
 
     The state holds one entry per (day, location, id), so a repeated row of
     an id counts once however late it comes; no row is dropped for lateness.
+    Each micro-batch adds its new ids to the counts and writes only those that changed.
     """
     source = tables.table_path(tables_dir, "members")
-    root = stream_root(spark, "daily_signups", source)
+    root = stream_root(spark, "signups_by_day", source)
     rows = located(read_parquet_stream(spark, source, max_files_per_trigger).select("id", "location", "creation_date"))
     keyed = with_resolution(rows).select(
         utc_date("creation_date").alias("day"), F.col(RESOLVED).alias("location"), "id"
     )
-    per_id = keyed.groupBy("day", "location", "id").agg(F.count(F.lit(1)).alias("rows"))
+    counts = keyed.dropDuplicates(["day", "location", "id"]).groupBy("day", "location").agg(F.count("*").alias("profiles"))
     query = (
-        per_id.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df.select("day", "location", "id"), f"{root}/ids", batch_id))
+        counts.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: write_batch(df, f"{root}/counts", batch_id))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_to_completion(query)
-    log = read_changelog(spark, f"{root}/ids")
+    log = read_changelog(spark, f"{root}/counts")
     if log is None:
         return spark.createDataFrame([], "day date, location string, profiles bigint")
-    return (
-        log.select("day", "location", "id")
-        .distinct()
-        .groupBy("day", "location")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("profiles"))
-    )
+    return latest_per_key(log, ["day", "location"], "profiles")
 
 
 def _deduped_change_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -182,7 +178,7 @@ def _count_daily_changes(
     """Process new changes; return all counted days so far, and those that are closed."""
     members = tables.members(spark, tables_dir)
     source = tables.table_path(tables_dir, "profile_changes")
-    root = stream_root(spark, f"daily_change_counts_{lateness_hours}h", source)
+    root = stream_root(spark, f"changes_by_day_{lateness_hours}h", source)
     deadline = utc_midnight_after(F.col("day")) + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -190,7 +186,8 @@ def _count_daily_changes(
         valid, _ = _split_valid(batch, members)
         typed = matched_only(valid.where(F.col("op") == "update"))
         marked = typed.select("change_id", utc_date("changed_at").alias("day"), "country", "received_at").persist()
-        write_batch(marked.where(F.col("received_at") <= deadline), f"{root}/counted", batch_id)
+        in_time = marked.where(F.col("received_at") <= deadline)
+        write_batch(in_time.groupBy("day", "country").agg(F.count("*").alias("changes")), f"{root}/counted", batch_id)
         write_batch(marked.where(F.col("received_at") > deadline), f"{root}/late", batch_id)
         write_batch(batch.agg(F.max("received_at").alias("received_at")), f"{root}/latest", batch_id)
         marked.unpersist()
@@ -209,7 +206,7 @@ def _count_daily_changes(
     if log is None or latest is None:
         empty = spark.createDataFrame([], "day date, country string, changes bigint")
         return empty, empty
-    counts = log.groupBy("day", "country").agg(F.count("*").alias("changes"))
+    counts = log.groupBy("day", "country").agg(F.sum("changes").alias("changes"))
     closed = counts.where(deadline < latest.agg(F.max("received_at")).scalar())
     overwrite_parquet(closed, f"{root}/closed")
     return counts, closed

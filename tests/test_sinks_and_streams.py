@@ -120,6 +120,23 @@ def test_streaming_report_equals_batch_and_resumes(spark, small_tables, scratch)
     assert rows_of(sink.collect()) == rows_of(R.location_counts(src).collect())  # one current row per location
 
 
+def test_daily_signups_count_each_id_once_over_all_deliveries(spark, scratch):
+    # Made-up members, delivered in three files over two runs.
+    folder = fresh(scratch)
+    at = lambda day, hour: dt.datetime(2025, 1, day, hour)
+    deliver = lambda rows: spark.createDataFrame(
+        [(i, 1, 1, "a", where, 1, made, made, None, None, 0, 0, 0) for i, where, made in rows], MEMBER_SCHEMA
+    ).coalesce(1).write.mode("append").parquet(f"{folder}/members.parquet")
+    counted = lambda: rows_of(streams.streaming_daily_signups_by_country(spark, folder, max_files_per_trigger=1).collect())
+    deliver([(1, "Spain", at(1, 0)), (1, "Madrid, Spain", at(1, 0)), (2, "Spain", at(1, 23)), (3, None, at(1, 1)), (4, "", at(1, 1))])
+    deliver([(2, "Spain", at(1, 23)), (5, "Earth", at(2, 1))])
+    day = lambda n: dt.date(2025, 1, n)
+    assert counted() == rows_of([(day(1), "Spain", 2), (day(2), "Earth", 1)])
+    deliver([(1, "Spain", at(1, 0)), (1, "France", at(1, 0)), (6, "Spain", at(1, 5)), (7, "Spain", at(2, 5))])
+    want = rows_of([(day(1), "Spain", 3), (day(1), "France", 1), (day(2), "Earth", 1), (day(2), "Spain", 1)])
+    assert counted() == want == counted()
+
+
 def test_streaming_change_counts_equal_batch_merge(spark, small_tables):
     members = spark.read.parquet(f"{small_tables}/members.parquet")
     changes = spark.read.parquet(f"{small_tables}/profile_changes.parquet")
