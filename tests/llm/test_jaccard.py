@@ -57,6 +57,28 @@ def test_matches_brute_force(spark, monkeypatch, width, share, list_rows, block_
     assert len({c for _, c in want.values()}) < len(rows) - 20
 
 
+def test_large_sets_in_pieces_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "PIECE_BITS", 4)
+    monkeypatch.setattr(jaccard, "PASS_GROUPS", 50)
+    rows = corpus(4) + near_copies(5)
+    for width, share in ((3, (90, 100)), (2, (30, 100))):
+        got = jaccard.similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(5), width, share).collect()
+        assert {r.id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows, width, share)
+
+
+def test_long_texts_that_share_a_passage_are_not_compared_in_full(spark, monkeypatch):
+    # made-up texts of one size, each with a few words of the one before it
+    rnd = random.Random(1)
+    texts = [[f"w{rnd.randrange(1000)}" for _ in range(4000)] for _ in range(12)]
+    for before, text in zip(texts, texts[1:], strict=False):
+        text[:200] = before[-200:]
+    compared, star_edges = [], jaccard.star_edges
+    monkeypatch.setattr(jaccard, "star_edges", lambda links: compared.append(star_edges(links)) or compared[-1])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in jaccard.similar_documents(docs).collect()} == set(range(12))
+    assert compared[0].count() == 0
+
+
 @pytest.mark.parametrize("changed", [0, 1, 3])
 def test_links_of_a_list_grow_with_its_length(changed):
     # one made-up list of near copies: each differs from the first in a few elements
@@ -64,7 +86,7 @@ def test_links_of_a_list_grow_with_its_length(changed):
     bits = np.tile(rnd.integers(0, 256, jaccard.BITMAP_BYTES, np.uint8), (n, 1))
     for row in bits:
         row[rnd.integers(0, len(row), changed)] ^= 1
-    table = pa.table({"list": np.zeros(n, np.int64), "node": rnd.permutation(n), "n": np.full(n, 40), "bits": [row.tobytes() for row in bits]})
+    table = pa.table({"list": np.zeros(n, np.int64), "node": rnd.permutation(n), "n": np.full(n, 40), "size": np.full(n, 40), "bits": [row.tobytes() for row in bits]})
     links = jaccard._connect_lists((90, 100))(table)
     assert len(links) == n - 1
     lowest = list(range(n))
