@@ -35,6 +35,10 @@ COMMON_SHARE = 2.5e-7  # of all tokens, for words whose counts are sent to all e
 LEAST_GAIN = 10.0  # log-likelihood (nats) that a context must gain
 DISCOUNT = 0.5
 TASK_TOKENS = 750_000
+BLOCK_BYTES = 1 << 20  # of text whose sequences are listed at once
+PASSES = 4  # at most, in which contexts are compared and documents looked up, so that only a part is shuffled at a time
+PASS_TOKENS = 10_000_000  # training tokens for each pass over contexts, while there are fewer passes
+PASS_DOCUMENTS = 20_000  # documents for each pass over documents, likewise
 FILTER_BITS = 28  # at most, in a filter's address
 SELDOM = np.uint64(1 << 32)  # stands for words that occur too seldom to follow a context often enough
 END = np.uint64(0x5851F42D4C957F2D)  # the token after the last word
@@ -184,7 +188,7 @@ def _list_followers(length: int, buckets: int, ranks: _Ranks, often: np.ndarray,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, held, n = ranks.encoder(often), [], 0
         for batch in batches:
-            for words in words_of(batch["text"], LOWER):
+            for words in words_of(batch["text"], LOWER, BLOCK_BYTES):
                 tokens, bounds = _tokens(words)
                 at = _starts(bounds, length)
                 if chosen is not None:
@@ -323,6 +327,7 @@ def _fit(docs: DataFrame) -> SuffixTree:
     others = counts.where((F.col("count") >= LEAST_COUNT) & (F.col("count") < COMMON_SHARE * total))
     chances, levels = others.select(F.col("word").alias("parent"), tree.share(F.col("count")).alias("shorter")), []
     chosen = None
+    passes = min(PASSES, 1 + total // PASS_TOKENS)
     often, ranks = _filter(others.withColumnRenamed("word", "sequence")), _Ranks(words, tree.shares)
     for length in range(2, DEPTH + 2):
         followers = (
@@ -330,12 +335,16 @@ def _fit(docs: DataFrame) -> SuffixTree:
             .groupBy("bucket").applyInArrow(_count_followers(ranks), _FOLLOWERS)
         )
         with settled(followers) as listed:
-            # the followers of a context find their chances after the shorter one, or none of them if that was not chosen
-            known = listed.where("shorter is null").drop("shorter").join(chances, "parent")
-            if length == 2:
-                known = known.unionByName(listed.where("shorter is not null"))
-            known = known.select("gram", "context", "count", "seen", "shorter", _bucket("context", buckets).alias("bucket"))
-            levels.append(settle(known.groupBy("bucket").applyInArrow(_choose_contexts, _WEIGHTS)))
+            weights = []
+            for turn in range(passes):
+                own = listed.where(F.pmod("context", F.lit(passes)) == turn)
+                # the followers of a context find their chances after the shorter one, or none of them if that was not chosen
+                known = own.where("shorter is null").drop("shorter").join(chances, "parent")
+                if length == 2:
+                    known = known.unionByName(own.where("shorter is not null"))
+                known = known.select("gram", "context", "count", "seen", "shorter", _bucket("context", buckets).alias("bucket"))
+                weights.append(settle(known.groupBy("bucket").applyInArrow(_choose_contexts, _WEIGHTS)))
+        levels.append(reduce(DataFrame.unionByName, weights))
         chances = levels[-1].where("chance is not null").select(F.col("sequence").alias("parent"), F.col("chance").alias("shorter"))
         if length <= DEPTH:
             chosen = _filter(levels[-1].where("chance is null"))
@@ -423,7 +432,7 @@ def _list_sequences(tree: SuffixTree, buckets: int):
         frequent, held, total = _Lookup(frequent_held), [], 0
         for batch in batches:
             ids, signs = batch["id"].to_numpy(), batch["sign"].to_numpy()
-            for words in words_of(batch["text"], LOWER):
+            for words in words_of(batch["text"], LOWER, BLOCK_BYTES):
                 tokens, bounds = _tokens(words)
                 owner = np.repeat(np.arange(len(words), dtype=np.uint32), np.diff(bounds))
                 found = []
@@ -467,12 +476,20 @@ def _add_up(table: pa.Table) -> pa.Table:
 
 
 def _rare_weights(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """``id, sign, score``: what sequences that are not frequent add to the scores."""
+    """``id, sign, score``: what sequences that are not frequent add to the scores.
+
+    Documents take turns, as their sequences need more room than their texts.
+    """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = docs.select(*row_key(), "text").mapInArrow(_list_sequences(tree, buckets), _WANTED)
+    keyed, passes = docs.select(*row_key(), "text"), min(PASSES, 1 + docs.count() // PASS_DOCUMENTS)
     rare = tree.weights.where(F.col("count") < FREQUENT_SHARE * tree.train_tokens).select(_bucket("sequence", buckets).alias("bucket"), "sequence", "weight")
-    found = wanted.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInArrow(_look_up, _FOUND)
-    return found.groupBy("block").applyInArrow(_add_up, "id long, sign int, score double")
+
+    def added(own: DataFrame) -> DataFrame:
+        wanted = own.mapInArrow(_list_sequences(tree, buckets), _WANTED)
+        found = wanted.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInArrow(_look_up, _FOUND)
+        return settle(found.groupBy("block").applyInArrow(_add_up, "id long, sign int, score double"))
+
+    return reduce(DataFrame.unionByName, [added(keyed.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == turn)) for turn in range(passes)])
 
 
 def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -494,7 +511,7 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         (F.col("base") + log).alias("base"), (F.col("score") + log).alias("score"),
     )
     with free_shuffles(docs.sparkSession):
-        added = settle(_rare_weights(docs, tree))
+        added = _rare_weights(docs, tree)
     added = added.selectExpr("id", "sign", "0 as row", "0L as tokens", "0L as known", "0D as base", "score")
     return (
         scored.unionByName(added).groupBy("id", "sign")

@@ -139,3 +139,23 @@ def test_odd_rows(spark):
         assert [r.n_tokens for r in got] == [1, 1, 3, 3, 3]
         assert got[2].score == pytest.approx(got[4].score)
     assert suffix_tree.score(docs.limit(0), suffix_tree.fit(docs)).count() == 0
+
+
+def test_contexts_and_documents_take_turns(spark, documents, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", 1.0)
+    monkeypatch.setattr(suffix_tree, "PASS_TOKENS", 5000, raising=False)
+    monkeypatch.setattr(suffix_tree, "PASS_DOCUMENTS", 80, raising=False)
+    written, settle = [], suffix_tree.settle
+    monkeypatch.setattr(suffix_tree, "settle", lambda df: written.append(settle(df)) or written[-1])
+    rows, train, docs, train_docs = documents
+    held, chance = plain_tree([r[1] for r in train])
+    tree = suffix_tree.fit(train_docs)
+    assert tree.weights.where("chance is null").count() == len(held)
+    written.clear()
+    got = {r.id: r.score for r in suffix_tree.score(docs, tree).collect()}
+    for doc_id, text, *_ in rows:
+        t = tokens(text)
+        assert got[doc_id] == pytest.approx(sum(math.log10(chance(tuple(t[max(0, i - 3) : i]), w)) for i, w in enumerate(t)))
+    sizes = [table.count() for table in written]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < len(rows) / 2
