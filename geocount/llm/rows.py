@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +90,16 @@ def free_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def sent(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Send a value to all executors once, for every job that the block runs; it is freed at the end on the driver, too."""
+    broadcast = spark.sparkContext.broadcast(value)
+    try:
+        yield broadcast
+    finally:
+        broadcast.destroy()
+
+
 def join_same(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, where nulls are equal too; the keys appear once."""
     right = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})

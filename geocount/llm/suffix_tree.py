@@ -15,17 +15,20 @@ to all executors, and the others in buckets where texts and tree meet.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geocount.llm.rows import free_shuffles, row_key, settle, settled
+from geocount.llm.rows import free_shuffles, row_key, sent, settle, settled
 from geocount.llm.words import LOWER, Words, pack, unpack, words_of
 
 DEPTH = 3
@@ -36,9 +39,8 @@ LEAST_GAIN = 10.0  # log-likelihood (nats) that a context must gain
 DISCOUNT = 0.5
 TASK_TOKENS = 750_000
 BLOCK_BYTES = 1 << 20  # of text whose sequences are listed at once
-PASSES = 4  # at most, in which contexts are compared and documents looked up, so that only a part is shuffled at a time
-PASS_TOKENS = 10_000_000  # training tokens for each pass over contexts, while there are fewer passes
-PASS_DOCUMENTS = 20_000  # documents for each pass over documents, likewise
+PASSES = 4  # at most, in which documents are looked up, so that only a part is shuffled at a time
+PASS_DOCUMENTS = 20_000  # documents for each pass, while there are fewer passes
 FILTER_BITS = 28  # at most, in a filter's address
 SELDOM = np.uint64(1 << 32)  # stands for words that occur too seldom to follow a context often enough
 END = np.uint64(0x5851F42D4C957F2D)  # the token after the last word
@@ -64,14 +66,9 @@ def _starts(bounds: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(np.arange(len(last)) + length <= last)
 
 
-def _edges(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket begins in sorted keys."""
-    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
-
-
-def _bucket(key: str, buckets: int) -> Column:
-    """The bucket of a key, as in ``_edges``."""
-    return F.shiftrightunsigned(F.shiftrightunsigned(key, 32) * F.lit(buckets).cast("long"), 32).cast("int")
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets of keys, in the order of the keys."""
+    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
 def _heads(keys: np.ndarray) -> np.ndarray:
@@ -79,45 +76,122 @@ def _heads(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(column: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of consecutive parts of an array."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * column.itemsize).astype(np.int32)), pa.py_buffer(column)])
+
+
+def _deal(bucket: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """One row for each bucket, which holds the bytes of its entries in each column.
+
+    Spark then moves a few large values where it would move many rows.
+    """
+    order = np.argsort(bucket, kind="stable")
+    first = _heads(bucket[order])
+    edges = np.append(first, len(bucket))
+
+    return {"bucket": pa.array(bucket[order[first]], pa.int32())} | {name: _cut(column[order], edges) for name, column in columns.items()}
+
+
+def _entries(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The entries of all rows of a column that ``_deal`` made; nulls have none."""
+    parts = [np.empty(0, np.uint8)]
+    for chunk in column.cast(pa.large_binary()).chunks:
+        if len(chunk):
+            _, offsets, data = chunk.buffers()
+            offsets = np.frombuffer(offsets, np.int64)[chunk.offset : chunk.offset + len(chunk) + 1]
+            parts.append(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]])
+    return np.concatenate(parts).view(kind)
+
+
+def _sizes(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The number of entries in each row of such a column."""
+    return pc.binary_length(column).to_numpy().astype(np.int64) // np.dtype(kind).itemsize
+
+
+_COUNTS = "bucket int, sequences binary, counts binary"
+
+
+def _count_words(buckets: int):
     def counted(held: list) -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["word", "count"])
+        return pa.RecordBatch.from_pydict(_deal(_bucket(values, buckets), sequences=values, counts=counts))
 
-    held, n = [], 0
-    for batch in batches:
-        for words in words_of(batch["text"], LOWER):
-            held.append(_tokens(words)[0])
-            n += len(held[-1])
-            if n >= TASK_TOKENS:
-                yield counted(held)
-                held, n = [], 0
-    if held:
-        yield counted(held)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            for words in words_of(batch["text"], LOWER):
+                held.append(_tokens(words)[0])
+                n += len(held[-1])
+                if n >= TASK_TOKENS:
+                    yield counted(held)
+                    held, n = [], 0
+        if held:
+            yield counted(held)
 
+    return run
 
-def _filter(keys: DataFrame) -> np.ndarray:
-    """A bit for the leading bits of each ``sequence``: a filter that lets all of them through, and some others.
 
-    It has 16 to 32 bits for each sequence, up to a fixed size.
+def _add_counts(table: pa.Table) -> pa.Table:
+    """Counts of a bucket's words, sorted by hash."""
+    words, counts = _entries(table["sequences"], np.uint64), _entries(table["counts"], np.int64)
+    order = np.argsort(words)
+    first = _heads(words[order])
+    counts = np.add.reduceat(counts[order], first)
+    return pa.table({
+        "bucket": table["bucket"][:1], "sequences": [words[order[first]].tobytes()], "counts": [counts.tobytes()],
+        "total": [int(counts.sum())], "distinct": [len(counts)],
+    })
+
+
+def _at_least(count: float, *columns: str):
+    """Entries with at least this ``count``, as rows of ``sequence`` and the given eight-byte columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            often = np.flatnonzero(_entries(table["counts"], np.int64) >= count)
+            yield pa.RecordBatch.from_arrays([pa.array(_entries(table[c], np.int64)[often]) for c in ("sequences", *columns)], names=["sequence", *columns])
+
+    return run
+
+
+def _filter(keys: DataFrame, least: int = 0) -> np.ndarray:
+    """A bit for the leading bits of each sequence that occurs ``least`` times: a filter that lets all of them through, and some others.
+
+    It has 16 to 32 bits for each sequence, up to a fixed size.  Every bucket
+    fills its own part of it.
     """
-    size = min(FILTER_BITS, max(8, (16 * keys.count()).bit_length()))
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(sequence, {64 - size}) & 63 as int))")
-    with settled(keys.groupBy(F.shiftrightunsigned("sequence", 70 - size).alias("at")).agg(F.bit_or(bit).alias("bits"))) as table:
-        rows = table.toArrow()
-    bits = np.zeros(1 << (size - 6), np.uint64)
-    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    held = keys.agg(F.coalesce(F.sum(F.length("sequences")), F.lit(0))).first()[0] // 8
+    size = min(FILTER_BITS, max(8, (16 * held).bit_length()))
+
+    def fill(table: pa.Table) -> pa.Table:
+        own = _entries(table["sequences"], np.uint64)
+        own = own[_entries(table["counts"], np.int64) >= least] >> np.uint64(64 - size)
+        if not len(own):
+            return pa.table({"at": pa.array([], pa.int64()), "bits": pa.array([], pa.binary())})
+        first = int(own.min()) >> 3
+        bits = np.zeros(((int(own.max()) >> 3) - first + 1) * 8, bool)
+        bits[own - np.uint64(8 * first)] = True
+        return pa.table({"at": [first], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    bits = np.zeros(1 << (size - 3), np.uint8)
+    filled = keys.select("bucket", "sequences", "counts").groupBy("bucket").applyInArrow(fill, "at long, bits binary").toArrow()
+    for at, part in zip(filled["at"].to_pylist(), filled["bits"], strict=True):
+        part = np.frombuffer(part.as_buffer(), np.uint8)
+        bits[at : at + len(part)] |= part
     return bits
 
 
 def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    own = keys >> np.uint64(59 - len(bits).bit_length())
-    return (bits[own >> np.uint64(6)] >> (own & np.uint64(63)) & np.uint64(1)).astype(bool)
+    own = keys >> np.uint64(62 - len(bits).bit_length())
+    return (bits[own >> np.uint64(3)] >> (own & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
 
 
 _PACKED = "bucket int, tokens array<binary>, counts binary"
-_FOLLOWERS = "gram long, context long, parent long, count long, seen long, shorter double"
-_WEIGHTS = "sequence long, count long, chance double, weight double"
+# entries are tokens after a context: their sequence, the context, the sequence without its first token, and that one's chance if known
+_FOLLOWERS = "bucket int, home int, grams binary, contexts binary, parents binary, counts binary, seen binary, shorter binary"
+_WEIGHTS = "bucket int, context boolean, sequences binary, counts binary, chances binary, weights binary"
 
 
 def _names(schema: str) -> list[str]:
@@ -156,11 +230,12 @@ class _Ranks:
         return np.where(common, self.by_rank[np.where(common, numbers, 0)], numbers)
 
 
-def _list_followers(length: int, buckets: int, ranks: _Ranks, often: np.ndarray, chosen: np.ndarray | None):
+def _list_followers(length: int, buckets: int, shared: Broadcast):
     """Sequences of ``length`` tokens with their counts, by bucket of contexts.
 
     Left out are sequences whose context without its first token can't have been
-    chosen, and those whose context holds a word that is too seldom.
+    chosen, and those whose context holds a word that is too seldom.  ``shared``
+    has the tokens' numbers and the filters of other words and chosen contexts.
     """
 
     def packed(held: list) -> pa.RecordBatch:
@@ -170,7 +245,7 @@ def _list_followers(length: int, buckets: int, ranks: _Ranks, often: np.ndarray,
         order = np.argsort(gram)
         first = _heads(gram[order])
         counts, at = np.diff(np.append(first, len(gram))).astype(np.uint32), order[first]
-        bucket = (context[at] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        bucket = _bucket(context[at], buckets).astype(np.uint64)
         # sequences that begin alike stand together, which packs well
         key = bucket
         for k, bits in enumerate((20, 20, 8)[: length - 1]):
@@ -186,6 +261,7 @@ def _list_followers(length: int, buckets: int, ranks: _Ranks, often: np.ndarray,
         ], names=_names(_PACKED))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks, often, chosen = shared.value
         encode, held, n = ranks.encoder(often), [], 0
         for batch in batches:
             for words in words_of(batch["text"], LOWER, BLOCK_BYTES):
@@ -210,13 +286,14 @@ def _list_followers(length: int, buckets: int, ranks: _Ranks, often: np.ndarray,
     return run
 
 
-def _count_followers(ranks: _Ranks):
+def _count_followers(buckets: int, shared: Broadcast):
     def run(table: pa.Table) -> pa.Table:
         """Exact counts of the tokens that follow a bucket's contexts often enough.
 
-        ``shorter``, the token's chance in the context one word shorter, is
-        known here only for common tokens after a single word.
+        They go to the buckets that hold their chances in the context one word
+        shorter.  Those of common tokens after a single word are known here.
         """
+        ranks, home = shared.value[0], table["bucket"][0].as_py()
         packed = table["tokens"].to_pylist()
         count = np.concatenate([unpack(c, np.uint32) for c in table["counts"].to_pylist()]).astype(np.int64)
         context, shorter = np.zeros(len(count), np.uint64), np.zeros(len(count), np.uint64)
@@ -236,33 +313,91 @@ def _count_followers(ranks: _Ranks):
         seen = np.bincount(member, count).astype(np.int64)  # every occurrence of a context is followed by a token
         often = (count >= LEAST_COUNT) & (word[at] != SELDOM)
         count, at, member = count[often], at[often], member[often]
-        columns = gram[at].view(np.int64), context[at].view(np.int64), (shorter[at] * BASE + word[at]).view(np.int64), count, seen[member]
-        number = number[at]
+        number, parent = number[at], shorter[at] * BASE + word[at]
         known = single & (number < len(ranks.shares))
-        chance = pa.array(np.append(ranks.shares, 0.0)[np.where(known, number, len(ranks.shares)).astype(np.int64)], mask=~known)
-        return pa.table([*map(pa.array, columns), chance], names=_names(_FOLLOWERS))
+        chance = np.append(ranks.shares, np.nan)[np.where(known, number, len(ranks.shares)).astype(np.int64)]
+        dealt = _deal(
+            np.where(known, home, _bucket(parent, buckets)),
+            grams=gram[at], contexts=context[at], parents=parent, counts=count, seen=seen[member], shorter=chance,
+        )
+        return pa.table(dealt | {"home": pa.array(np.full(len(dealt["bucket"]), home, np.int32))}).select(_names(_FOLLOWERS))
 
     return run
 
 
-def _choose_contexts(table: pa.Table) -> pa.Table:
-    """Weights of a bucket's contexts that diverge from the shorter ones, and of the tokens after them."""
-    context, gram, count, seen, shorter = (table[c].to_numpy() for c in ("context", "gram", "count", "seen", "shorter"))
-    contexts, first, member = np.unique(context, return_index=True, return_inverse=True)
-    rest = (1 - np.bincount(member, (count - DISCOUNT) / seen, len(contexts)))[member]
-    chance = (count - DISCOUNT) / seen + rest * shorter
-    # all other tokens have the chance that the shorter context gives them, times the rest
-    others = seen[first] - np.bincount(member, count)
-    gain = np.bincount(member, count * np.log(chance / shorter)) + others * np.log(np.maximum(rest[first], 1e-300))
-    stays = (gain >= LEAST_GAIN) & (rest[first] > 0)
-    own, first = stays[member], first[stays]
-    weight = np.log10(chance[own] / (rest[own] * shorter[own]))
-    return pa.table({
-        "sequence": np.concatenate([gram[own], contexts[stays]]),
-        "count": np.concatenate([count[own], seen[first]]),
-        "chance": pa.concat_arrays([pa.array(chance[own]), pa.nulls(len(first), pa.float64())]),
-        "weight": np.concatenate([weight, np.log10(rest[first])]),
-    })
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted keys are in a sorted array, and where."""
+    at = np.searchsorted(keys, wanted)
+    hit = np.flatnonzero(np.append(keys, np.uint64(0))[at] == wanted)
+    hit = hit[at[hit] < len(keys)]
+    return hit, at[hit]
+
+
+def _find_chances(share: Callable | None):
+    """Complete a bucket's followers; without a chance in the shorter context, that one was not chosen and they are left out."""
+
+    def run(followers: pa.Table, held: pa.Table) -> pa.Table:
+        keys = _entries(held["sequences"], np.uint64)
+        chances = share(_entries(held["counts"], np.int64)) if share else _entries(held["chances"], np.float64)
+        order = np.argsort(keys)
+        columns = {c: _entries(followers[c], np.uint64) for c in ("grams", "contexts", "parents", "counts", "seen")}
+        shorter = _entries(followers["shorter"], np.float64)
+        hit, at = _find(keys[order], columns["parents"])
+        open_ = np.isnan(shorter[hit])
+        shorter[hit[open_]] = chances[order[at[open_]]]
+        kept = np.flatnonzero(~np.isnan(shorter))
+        home = np.repeat(followers["home"].to_numpy(), _sizes(followers["grams"], np.uint64))
+        dealt = _deal(home[kept], shorter=shorter[kept], **{c: column[kept] for c, column in columns.items()})
+        return pa.table(dealt | {"home": dealt["bucket"]}).select(_names(_FOLLOWERS))
+
+    return run
+
+
+def _choose_contexts(buckets: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Weights of a bucket's contexts that diverge from the shorter ones, and of the tokens after them."""
+        gram, context = (_entries(table[c], np.uint64) for c in ("grams", "contexts"))
+        count, seen = (_entries(table[c], np.int64) for c in ("counts", "seen"))
+        shorter = _entries(table["shorter"], np.float64)
+        contexts, first, member = np.unique(context, return_index=True, return_inverse=True)
+        rest = (1 - np.bincount(member, (count - DISCOUNT) / seen, len(contexts)))[member]
+        chance = (count - DISCOUNT) / seen + rest * shorter
+        # all other tokens have the chance that the shorter context gives them, times the rest
+        others = seen[first] - np.bincount(member, count)
+        gain = np.bincount(member, count * np.log(chance / shorter)) + others * np.log(np.maximum(rest[first], 1e-300))
+        stays = (gain >= LEAST_GAIN) & (rest[first] > 0)
+        own, first = np.flatnonzero(stays[member]), first[stays]
+        weight = np.log10(chance[own] / (rest[own] * shorter[own]))
+        return pa.concat_tables([
+            _weights(buckets, False, gram[own], count[own], chance[own], weight),
+            _weights(buckets, True, contexts[stays], seen[first], np.full(len(first), np.nan), np.log10(rest[first])),
+        ])
+
+    return run
+
+
+def _weights(buckets: int, context: bool, sequences: np.ndarray, counts: np.ndarray, chances: np.ndarray, weights: np.ndarray) -> pa.Table:
+    dealt = _deal(_bucket(sequences, buckets), sequences=sequences, counts=counts, chances=chances, weights=weights)
+    return pa.table(dealt | {"context": pa.array(np.full(len(dealt["bucket"]), context))}).select(_names(_WEIGHTS))
+
+
+def _sort_weights(buckets: int):
+    def run(table: pa.Table) -> pa.Table:
+        """The weights of a bucket from contexts of all lengths, sorted by sequence."""
+        columns = [_entries(table[c], kind) for c, kind in (("sequences", np.uint64), ("counts", np.int64), ("chances", np.float64), ("weights", np.float64))]
+        order = np.argsort(columns[0])
+        return _weights(buckets, table["context"][0].as_py(), *(column[order] for column in columns))
+
+    return run
+
+
+def _list_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        sequences, counts = (_entries(table[c], np.int64) for c in ("sequences", "counts"))
+        chances, weights = (_entries(table[c], np.float64) for c in ("chances", "weights"))
+        columns = [pa.array(sequences), pa.array(counts), pa.array(chances, mask=np.isnan(chances)), pa.array(weights)]
+        yield pa.RecordBatch.from_arrays(columns, names=["sequence", "count", "chance", "weight"])
 
 
 class _Lookup:
@@ -291,20 +426,26 @@ class _Lookup:
 class SuffixTree:
     """A fitted tree, and the corpus counts that scores rest on."""
 
-    counts: DataFrame  # word, count: all training tokens by hash
+    counts: DataFrame  # all training tokens by hash and their counts, by bucket
     train_tokens: int
     distinct: int
     words: np.ndarray  # common tokens, sorted, and their probabilities
     shares: np.ndarray
-    # sequence, count, chance, weight: a token after a context, with its chance there, or
-    # (chance null) a context, with the log10 share that it leaves to the shorter one
-    weights: DataFrame | None = None
+    branches: DataFrame | None = None  # the entries of ``weights``, by bucket
     frequent: np.ndarray | None = None  # frequent sequences, sorted, and the sums of their weights
     sums: np.ndarray | None = None
-    others: np.ndarray | None = None  # filter of the other sequences
+    held: np.ndarray | None = None  # filter of all sequences
 
-    def share(self, count: np.ndarray | Column) -> np.ndarray | Column:
-        return (count + 0.5) / (self.train_tokens + 0.5 * (self.distinct + 1))
+    @property
+    def weights(self) -> DataFrame:
+        """``sequence, count, chance, weight``: a token after a context, with its chance there, or
+        (``chance`` null) a context, with the log10 share that it leaves to the shorter one."""
+        return self.branches.mapInArrow(_list_weights, "sequence long, count long, chance double, weight double")
+
+
+def _share(total: int, distinct: int, count: np.ndarray) -> np.ndarray:
+    """Chances of tokens by their counts alone."""
+    return (count + 0.5) / (total + 0.5 * (distinct + 1))
 
 
 def fit(docs: DataFrame) -> SuffixTree:
@@ -314,182 +455,137 @@ def fit(docs: DataFrame) -> SuffixTree:
 
 
 def _fit(docs: DataFrame) -> SuffixTree:
-    counts = settle(docs.select("text").mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")))
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = counts.where(F.col("count") >= COMMON_SHARE * total).toArrow()
-    words, word_counts = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
-    order = np.argsort(words)
-    words, word_counts = words[order], word_counts[order]
-    tree = SuffixTree(counts, total, distinct, words, np.empty(0))
-    tree.shares = tree.share(word_counts)
-
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    others = counts.where((F.col("count") >= LEAST_COUNT) & (F.col("count") < COMMON_SHARE * total))
-    chances, levels = others.select(F.col("word").alias("parent"), tree.share(F.col("count")).alias("shorter")), []
-    chosen = None
-    passes = min(PASSES, 1 + total // PASS_TOKENS)
-    often, ranks = _filter(others.withColumnRenamed("word", "sequence")), _Ranks(words, tree.shares)
-    for length in range(2, DEPTH + 2):
-        followers = (
-            docs.select("text").mapInArrow(_list_followers(length, buckets, ranks, often, chosen), _PACKED)
-            .groupBy("bucket").applyInArrow(_count_followers(ranks), _FOLLOWERS)
-        )
-        with settled(followers) as listed:
-            weights = []
-            for turn in range(passes):
-                own = listed.where(F.pmod("context", F.lit(passes)) == turn)
-                # the followers of a context find their chances after the shorter one, or none of them if that was not chosen
-                known = own.where("shorter is null").drop("shorter").join(chances, "parent")
-                if length == 2:
-                    known = known.unionByName(own.where("shorter is not null"))
-                known = known.select("gram", "context", "count", "seen", "shorter", _bucket("context", buckets).alias("bucket"))
-                weights.append(settle(known.groupBy("bucket").applyInArrow(_choose_contexts, _WEIGHTS)))
-        levels.append(reduce(DataFrame.unionByName, weights))
-        chances = levels[-1].where("chance is not null").select(F.col("sequence").alias("parent"), F.col("chance").alias("shorter"))
-        if length <= DEPTH:
-            chosen = _filter(levels[-1].where("chance is null"))
-    tree.weights = reduce(DataFrame.unionByName, levels)
-    frequent = tree.weights.where(F.col("count") >= FREQUENT_SHARE * total).select("sequence", "weight").toArrow()
-    tree.frequent, tree.sums = _sum_weights(frequent)
-    tree.others = _filter(tree.weights.where(F.col("count") < FREQUENT_SHARE * total))
+    spark, texts = docs.sparkSession, docs.select("text")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = settle(texts.mapInArrow(_count_words(buckets), _COUNTS).groupBy("bucket").applyInArrow(_add_counts, f"{_COUNTS}, total long, distinct long"))
+    total, distinct = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    common = counts.mapInArrow(_at_least(COMMON_SHARE * total, "counts"), "sequence long, counts long").toArrow()
+    words, word_counts = common["sequence"].to_numpy().view(np.uint64), common["counts"].to_numpy()
+    order, share = np.argsort(words), partial(_share, total, distinct)
+    tree = SuffixTree(counts, total, distinct, words[order], share(word_counts[order]))
+
+    often, ranks, chosen, levels = _filter(counts, LEAST_COUNT), _Ranks(tree.words, tree.shares), None, []
+    with ExitStack() as opened:
+        for length in range(2, DEPTH + 2):
+            with sent(spark, (ranks, often, chosen)) as shared:
+                packed = texts.mapInArrow(_list_followers(length, buckets, shared), _PACKED)
+                followers = packed.groupBy("bucket").applyInArrow(_count_followers(buckets, shared), _FOLLOWERS)
+                with settled(followers) as listed:
+                    chances = levels[-1].where("not context") if levels else counts
+                    complete = listed.groupBy("bucket").cogroup(chances.groupBy("bucket")).applyInArrow(_find_chances(None if levels else share), _FOLLOWERS)
+                    levels.append(opened.enter_context(settled(complete.groupBy("bucket").applyInArrow(_choose_contexts(buckets), _WEIGHTS))))
+            if length <= DEPTH:
+                chosen = _filter(levels[-1].where("context"))
+        tree.branches = settle(reduce(DataFrame.unionByName, levels).groupBy("bucket", "context").applyInArrow(_sort_weights(buckets), _WEIGHTS))
+    frequent = tree.branches.mapInArrow(_at_least(FREQUENT_SHARE * total, "weights"), "sequence long, weights long").toArrow()
+    tree.frequent, member = np.unique(frequent["sequence"].to_numpy().view(np.uint64), return_inverse=True)
+    # one that is a context and also follows one has two weights
+    tree.sums = np.bincount(member, frequent["weights"].to_numpy().view(np.float64), len(tree.frequent))
+    tree.held = _filter(tree.branches)
     return tree
 
 
-def _sum_weights(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted sequences and their weights; one that is a context and also follows one has two."""
-    sequences, member = np.unique(table["sequence"].to_numpy().view(np.uint64), return_inverse=True)
-    return sequences, np.bincount(member, table["weight"].to_numpy(), len(sequences))
+_WANTED = "bucket int, block long, documents int, words binary, word_owners binary, sequences binary, owners binary, sums binary"
+_FOUND = "block long, known binary, base binary, added binary, sums binary"
 
 
-_PARTS = "id long, sign int, word long, row int, tokens long, known long, base double, score double"
+def _list_sequences(buckets: int, shared: Broadcast):
+    """Rare words and sequences of blocks of documents, by the buckets that hold their weights.
 
+    What common words and frequent sequences add is summed here; the sums and
+    the documents' ids travel with the block's first row.
+    """
 
-def _score(tree: SuffixTree):
-    words_held, shares, frequent_held, sums_held = tree.words, tree.shares, tree.frequent, np.append(tree.sums, 0.0)
-    names = _names(_PARTS)
+    def packed(held: list, block: int) -> pa.RecordBatch:
+        sums = np.concatenate([h[0] for h in held], axis=1)
+        first = np.cumsum([0, *(h[0].shape[1] for h in held)])
+        # blocks of equal documents need different names
+        name = blake2b(sums.tobytes() + block.to_bytes(8, "little"), digest_size=8).digest()
+        rows = {"bucket": np.arange(buckets, dtype=np.int32)}
+        for k, (keys, owners) in enumerate((("words", "word_owners"), ("sequences", "owners")), 1):
+            wanted = np.concatenate([h[k][0] for h in held])
+            owner = np.concatenate([h[k][1] + np.uint32(at) for h, at in zip(held, first, strict=False)])
+            order = np.argsort(wanted)
+            wanted, owner = wanted[order], owner[order]
+            edges = np.searchsorted(_bucket(wanted, buckets), np.arange(buckets + 1))
+            rows |= {keys: _cut(wanted, edges), owners: _cut(owner, edges)}
+        return pa.RecordBatch.from_pydict({
+            **rows, "block": np.full(buckets, int.from_bytes(name, "little", signed=True)), "documents": np.full(buckets, sums.shape[1], np.int32),
+            "sums": pa.array([sums.tobytes()] + [None] * (buckets - 1), pa.binary()),
+        }).select(_names(_WANTED))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words_held, shares, unseen, frequent_held, sums_held, filter_held = shared.value
         common, frequent = _Lookup(words_held), _Lookup(frequent_held)
+        logs = np.append(np.log10(shares), np.log10(unseen))
+        held, total, block = [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids, signs = batch["id"].to_numpy(), batch["sign"].to_numpy()
-            for words in words_of(batch["text"], LOWER):
-                tokens, bounds = _tokens(words)
-                owner = np.repeat(np.arange(len(words)), np.diff(bounds))
-                at = common.find(tokens)
-                rare = at < 0
-                base = np.where(rare, 1.0, np.append(shares, 1.0)[at])
-                weight = np.zeros(len(tokens))
-                for n in range(1, DEPTH + 2):
-                    starts = _starts(bounds, n)
-                    weight[starts] += sums_held[frequent.find(_sequences(tokens, n)[starts])]
-                k = len(words)
-                sums = [np.bincount(owner, x, k) for x in (np.log10(base), np.log10(base) + weight)]
-                own = slice(words.row, words.row + k)
-                lost = np.flatnonzero(rare)
-                zero = np.zeros(len(lost), np.int64)
-                columns = (
-                    np.concatenate([ids[own], ids[own][owner[lost]]]),
-                    np.concatenate([signs[own], signs[own][owner[lost]]]),
-                    np.concatenate([ids[own] ^ np.int64(0x2545F4914F6CDD1D), tokens[lost].view(np.int64)]),
-                    np.concatenate([np.ones(k, np.int32), zero.astype(np.int32)]),
-                    np.concatenate([np.diff(bounds), zero]),
-                    np.concatenate([np.bincount(owner, ~rare, k).astype(np.int64), zero]),
-                    *(np.concatenate([x, zero]) for x in sums),
-                )
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
-
-    return run
-
-
-_WANTED = "bucket int, block long, ids binary, signs binary, sequences binary, sizes binary, owners binary"
-_FOUND = "block long, ids binary, signs binary, sums binary"
-
-
-def _list_sequences(tree: SuffixTree, buckets: int):
-    """Sequences of blocks of documents that are not frequent, with the documents that hold them, by bucket."""
-    frequent_held, others = tree.frequent, tree.others
-
-    def packed(held: list) -> Iterator[pa.RecordBatch]:
-        ids, signs = (np.concatenate([h[k] for h in held]) for k in range(2))
-        block = int.from_bytes(blake2b(ids.tobytes() + signs.tobytes(), digest_size=8).digest(), "little", signed=True)
-        first = np.cumsum([0, *(len(h[0]) for h in held)])
-        for n in range(DEPTH + 1):
-            keys = np.concatenate([h[2][n][0] for h in held])
-            owners = np.concatenate([h[2][n][1] + np.uint32(k) for h, k in zip(held, first, strict=False)])
-            order = np.argsort(keys)
-            keys, owners = keys[order], owners[order]
-            edges, rows = _edges(keys, buckets), []
-            for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                if a < b:
-                    heads = _heads(keys[a:b])
-                    parts = ids, signs, keys[a:b][heads], np.diff(np.append(heads, b - a)).astype(np.uint32), owners[a:b]
-                    rows.append((bucket, block, *map(pack, parts)))
-            if rows:
-                types = pa.int32(), pa.int64(), *[pa.binary()] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=_names(_WANTED))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, held, total = _Lookup(frequent_held), [], 0
-        for batch in batches:
-            ids, signs = batch["id"].to_numpy(), batch["sign"].to_numpy()
+            ids = batch["id"].to_numpy()
             for words in words_of(batch["text"], LOWER, BLOCK_BYTES):
                 tokens, bounds = _tokens(words)
-                owner = np.repeat(np.arange(len(words), dtype=np.uint32), np.diff(bounds))
-                found = []
+                k = len(words)
+                owner = np.repeat(np.arange(k, dtype=np.uint32), np.diff(bounds))
+                at = common.find(tokens)
+                rare, base = np.flatnonzero(at < 0), np.bincount(owner, logs[at], k)
+                added, wanted = np.zeros(k), []
                 for n in range(1, DEPTH + 2):
                     starts = _starts(bounds, n)
                     keys = _sequences(tokens, n)[starts]
-                    left = np.flatnonzero(_passes(others, keys))
-                    left = left[frequent.find(keys[left]) < 0]
-                    found.append((keys[left], owner[starts[left]]))
-                own = slice(words.row, words.row + len(words))
-                held.append((ids[own], signs[own], found))
+                    left = np.flatnonzero(_passes(filter_held, keys))
+                    keys, own = keys[left], owner[starts[left]]
+                    place = frequent.find(keys)
+                    often = place >= 0
+                    added += np.bincount(own[often], sums_held[place[often]], k)
+                    wanted.append((keys[~often], own[~often]))
+                known = np.bincount(owner, at >= 0, k).astype(np.int64)
+                sums = np.stack([ids[words.row : words.row + k], np.diff(bounds), known, base.view(np.int64), added.view(np.int64)])
+                held.append((sums, (tokens[rare], owner[rare]), tuple(map(np.concatenate, zip(*wanted, strict=True)))))
                 total += len(tokens)
                 if total >= TASK_TOKENS // 2:
-                    yield from packed(held)
-                    held, total = [], 0
+                    yield packed(held, block)
+                    held, total, block = [], 0, block + 1
         if held:
-            yield from packed(held)
+            yield packed(held, block)
 
     return run
 
 
-def _look_up(wanted: pa.Table, weights: pa.Table) -> pa.Table:
-    """Sums of the weights of a bucket's sequences, by block of documents."""
-    held, sums = _sum_weights(weights)
-    lookup, sums, found = _Lookup(held), np.append(sums, 0.0), {}
-    for batch in wanted.to_batches(max_chunksize=1):
-        row = batch.to_pylist()[0]
-        weight = np.repeat(sums[lookup.find(unpack(row["sequences"], np.uint64))], unpack(row["sizes"], np.uint32))
-        own = np.bincount(unpack(row["owners"], np.uint32), weight, len(row["signs"]) // 4)
-        before = found.get(row["block"])
-        found[row["block"]] = row["ids"], row["signs"], own if before is None else own + before[2]
-    rows = [(block, ids, signs, pack(own)) for block, (ids, signs, own) in found.items()]
-    columns = zip(*rows, strict=True) if rows else ([],) * 4
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.binary()] * 3), strict=True)], names=_names(_FOUND))
+def _look_up(share: Callable):
+    def run(wanted: pa.Table, held: pa.Table) -> pa.Table:
+        """What a bucket's words and sequences add to the documents of each block."""
+        documents = wanted["documents"].to_numpy().astype(np.int64)
+        first = np.cumsum(np.append(0, documents))
+
+        def places(owners: str) -> np.ndarray:
+            return np.repeat(first[:-1], _sizes(wanted[owners], np.uint32)) + _entries(wanted[owners], np.uint32)
+
+        words, word_owners = _entries(wanted["words"], np.uint64), places("word_owners")
+        sequences, owners = _entries(wanted["sequences"], np.uint64), places("owners")
+        known, base, added = np.zeros((3, first[-1]))
+        for row in held.to_batches(max_chunksize=1):
+            row = pa.Table.from_batches([row])
+            keys = _entries(row["sequences"], np.uint64)
+            if row["counts"].null_count:
+                hit, at = _find(keys, sequences)
+                added += np.bincount(owners[hit], _entries(row["weights"], np.float64)[at], first[-1])
+            else:
+                hit, at = _find(keys, words)
+                known += np.bincount(word_owners[hit], minlength=first[-1])
+                base += np.bincount(word_owners[hit], np.log10(share(_entries(row["counts"], np.int64)) / share(0))[at], first[-1])
+        return pa.table({"block": wanted["block"], "known": _cut(known, first), "base": _cut(base, first), "added": _cut(added, first), "sums": wanted["sums"]})
 
+    return run
 
-def _add_up(table: pa.Table) -> pa.Table:
-    """Sums of a block's documents over all buckets."""
-    total = sum(unpack(x, np.float64) for x in table["sums"].to_pylist())
-    return pa.table({"id": unpack(table["ids"][0].as_py(), np.int64), "sign": unpack(table["signs"][0].as_py(), np.int32), "score": total})
 
+_SCORES = "id long, n_tokens long, n_known long, base_score double, score double"
 
-def _rare_weights(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """``id, sign, score``: what sequences that are not frequent add to the scores.
 
-    Documents take turns, as their sequences need more room than their texts.
-    """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed, passes = docs.select(*row_key(), "text"), min(PASSES, 1 + docs.count() // PASS_DOCUMENTS)
-    rare = tree.weights.where(F.col("count") < FREQUENT_SHARE * tree.train_tokens).select(_bucket("sequence", buckets).alias("bucket"), "sequence", "weight")
-
-    def added(own: DataFrame) -> DataFrame:
-        wanted = own.mapInArrow(_list_sequences(tree, buckets), _WANTED)
-        found = wanted.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInArrow(_look_up, _FOUND)
-        return settle(found.groupBy("block").applyInArrow(_add_up, "id long, sign int, score double"))
-
-    return reduce(DataFrame.unionByName, [added(keyed.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == turn)) for turn in range(passes)])
+def _add_up(table: pa.Table) -> pa.Table:
+    """Scores of a block's documents from the sums of all buckets."""
+    ids, tokens, known, base, added = _entries(table["sums"], np.int64).reshape(5, -1)
+    more = [_entries(table[c], np.float64).reshape(-1, len(ids)).sum(axis=0) for c in ("known", "base", "added")]
+    base = base.view(np.float64) + more[1]
+    return pa.table([ids, tokens, known + more[0].astype(np.int64), base, base + added.view(np.float64) + more[2]], names=_names(_SCORES))
 
 
 def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -500,29 +596,20 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     ``base_score`` (by single-token frequencies) and ``score`` (by the tree).
     A null or empty text has one token, the end.  Unseen words share one
     chance, so the probabilities of all tokens after a context add up to 1.
+
+    Documents take turns, as their sequences need more room than their texts.
     """
-    parts = docs.select(*row_key(), "text").mapInArrow(_score(tree), _PARTS)
-    rare = tree.counts.where(F.col("count") < COMMON_SHARE * tree.train_tokens)
-    is_rare = F.col("row") == 0
-    seen = F.coalesce("count", F.lit(0))
-    log = F.when(is_rare, F.log10(tree.share(seen))).otherwise(0.0)
-    scored = parts.join(rare, "word", "left").select(
-        "id", "sign", "row", "tokens", (F.col("known") + (is_rare & (seen > 0)).cast("long")).alias("known"),
-        (F.col("base") + log).alias("base"), (F.col("score") + log).alias("score"),
-    )
-    with free_shuffles(docs.sparkSession):
-        added = _rare_weights(docs, tree)
-    added = added.selectExpr("id", "sign", "0 as row", "0L as tokens", "0L as known", "0D as base", "score")
-    return (
-        scored.unionByName(added).groupBy("id", "sign")
-        .agg(
-            F.sum("row").alias("rows"), F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
-            F.sum("base").alias("base_score"), F.sum("score").alias("score"),
-        )
-        # rows that are equal in id and text were summed together
-        .withColumn("_", F.explode(F.sequence(F.lit(1), F.col("rows"))))
-        .select(
-            "id", (F.col("n_tokens") / F.col("rows")).cast("long").alias("n_tokens"), (F.col("n_known") / F.col("rows")).cast("long").alias("n_known"),
-            (F.col("base_score") / F.col("rows")).alias("base_score"), (F.col("score") / F.col("rows")).alias("score"),
-        )
+    spark, share = docs.sparkSession, partial(_share, tree.train_tokens, tree.distinct)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed, passes = docs.select(row_key()[0], "text"), min(PASSES, 1 + docs.count() // PASS_DOCUMENTS)
+    held = tree.counts.selectExpr("bucket", "sequences", "counts", "cast(null as binary) as weights").unionByName(
+        tree.branches.selectExpr("bucket", "sequences", "cast(null as binary) as counts", "weights")
     )
+    with free_shuffles(spark), sent(spark, (tree.words, tree.shares, share(0), tree.frequent, tree.sums, tree.held)) as shared:
+
+        def scored(own: DataFrame) -> DataFrame:
+            wanted = own.mapInArrow(_list_sequences(buckets, shared), _WANTED)
+            found = wanted.groupBy("bucket").cogroup(held.groupBy("bucket")).applyInArrow(_look_up(share), _FOUND)
+            return settle(found.groupBy("block").applyInArrow(_add_up, _SCORES))
+
+        return reduce(DataFrame.unionByName, [scored(keyed.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == turn)) for turn in range(passes)])

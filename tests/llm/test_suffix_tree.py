@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import time
 from collections import Counter
 
 import pytest
@@ -159,3 +160,18 @@ def test_contexts_and_documents_take_turns(spark, documents, monkeypatch):
     sizes = [table.count() for table in written]
     assert sum(sizes) == len(rows)
     assert max(sizes) < len(rows) / 2
+
+
+def test_arrays_for_executors_are_freed_on_the_driver(spark):
+    # made-up words, each in two documents
+    texts = [" ".join(f"w{n}" for n in range(k, k + 20_000)) for k in range(0, 200_000, 20_000)] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert docs.count() == len(texts)
+    memory = spark._jvm.org.apache.spark.SparkEnv.get().memoryManager()
+    before = memory.storageMemoryUsed()
+    suffix_tree.score(docs, suffix_tree.fit(docs))
+    left, end = math.inf, time.monotonic() + 10
+    while left > 8 << 20 and time.monotonic() < end:
+        time.sleep(0.1)
+        left = memory.storageMemoryUsed() - before
+    assert left <= 8 << 20, f"{left >> 20} MB"
