@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +90,19 @@ def free_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def dealt(df: DataFrame, parts: int, key: str) -> Iterator[DataFrame]:
+    """Deal a table's rows by ``key`` once and keep them on the executors' disks for the block within.
+
+    Queries there that group by the key, in as many parts, don't shuffle the table again.
+    """
+    table = df.repartition(parts, key).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield table
+    finally:
+        table.unpersist()
+
+
 @contextmanager
 def sent(spark: SparkSession, value: object) -> Iterator[Broadcast]:
     """Send a value to all executors once, for every job that the block runs; it is freed at the end on the driver, too."""

@@ -28,7 +28,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geocount.llm.rows import free_shuffles, row_key, sent, settle, settled
+from geocount.llm.rows import dealt, free_shuffles, row_key, sent, settle, settled
 from geocount.llm.words import LOWER, Words, pack, unpack, words_of
 
 DEPTH = 3
@@ -167,7 +167,7 @@ def _filter(keys: DataFrame, least: int = 0) -> np.ndarray:
 
     def fill(table: pa.Table) -> pa.Table:
         own = _entries(table["sequences"], np.uint64)
-        own = own[_entries(table["counts"], np.int64) >= least] >> np.uint64(64 - size)
+        own = (own[_entries(table["counts"], np.int64) >= least] if least else own) >> np.uint64(64 - size)
         if not len(own):
             return pa.table({"at": pa.array([], pa.int64()), "bits": pa.array([], pa.binary())})
         first = int(own.min()) >> 3
@@ -434,7 +434,6 @@ class SuffixTree:
     branches: DataFrame | None = None  # the entries of ``weights``, by bucket
     frequent: np.ndarray | None = None  # frequent sequences, sorted, and the sums of their weights
     sums: np.ndarray | None = None
-    held: np.ndarray | None = None  # filter of all sequences
 
     @property
     def weights(self) -> DataFrame:
@@ -481,7 +480,6 @@ def _fit(docs: DataFrame) -> SuffixTree:
     tree.frequent, member = np.unique(frequent["sequence"].to_numpy().view(np.uint64), return_inverse=True)
     # one that is a context and also follows one has two weights
     tree.sums = np.bincount(member, frequent["weights"].to_numpy().view(np.float64), len(tree.frequent))
-    tree.held = _filter(tree.branches)
     return tree
 
 
@@ -598,14 +596,19 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     chance, so the probabilities of all tokens after a context add up to 1.
 
     Documents take turns, as their sequences need more room than their texts.
+    The tree is dealt to its buckets once for all turns.
     """
     spark, share = docs.sparkSession, partial(_share, tree.train_tokens, tree.distinct)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed, passes = docs.select(row_key()[0], "text"), min(PASSES, 1 + docs.count() // PASS_DOCUMENTS)
-    held = tree.counts.selectExpr("bucket", "sequences", "counts", "cast(null as binary) as weights").unionByName(
+    entries = tree.counts.selectExpr("bucket", "sequences", "counts", "cast(null as binary) as weights").unionByName(
         tree.branches.selectExpr("bucket", "sequences", "cast(null as binary) as counts", "weights")
     )
-    with free_shuffles(spark), sent(spark, (tree.words, tree.shares, share(0), tree.frequent, tree.sums, tree.held)) as shared:
+    with ExitStack() as opened:
+        opened.enter_context(free_shuffles(spark))
+        held = opened.enter_context(dealt(entries, buckets, "bucket"))
+        known = _filter(held.where("weights is not null"))
+        shared = opened.enter_context(sent(spark, (tree.words, tree.shares, share(0), tree.frequent, tree.sums, known)))
 
         def scored(own: DataFrame) -> DataFrame:
             wanted = own.mapInArrow(_list_sequences(buckets, shared), _WANTED)

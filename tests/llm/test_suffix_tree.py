@@ -162,6 +162,27 @@ def test_contexts_and_documents_take_turns(spark, documents, monkeypatch):
     assert max(sizes) < len(rows) / 2
 
 
+def test_the_tree_is_shuffled_once_for_all_turns(spark, documents, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "PASS_DOCUMENTS", 80)
+    plans, settle = [], suffix_tree.settle
+
+    def noted(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return settle(df)
+
+    monkeypatch.setattr(suffix_tree, "settle", noted)
+    _, _, docs, train_docs = documents
+    tree = suffix_tree.fit(train_docs)
+    plans.clear()
+    suffix_tree.score(docs, tree)
+    assert len(plans) > 1
+    for plan in plans:
+        # sequences go to the tree's buckets, then their sums to their documents; the tree stays where it is
+        assert plan.split("InMemoryRelation")[0].count("Exchange hashpartitioning") == 2
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_arrays_for_executors_are_freed_on_the_driver(spark):
     # made-up words, each in two documents
     texts = [" ".join(f"w{n}" for n in range(k, k + 20_000)) for k in range(0, 200_000, 20_000)] * 2
