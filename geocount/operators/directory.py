bio_words_by_country: count most word uses before they are shuffled

Symptom: Every use of a word by a member was shuffled as a row of its own, and twice.
Evidence: Two stages each wrote 130 MB for 8 million rows, to drop repeated words of members with several bios; few members have several.
Fix: Only members with more than one bio in a country keep their id with their words; the other uses are summed by country and word before the shuffle. Users of a word in all countries are summed from the same counts instead of a second run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 659 -> 336 s, shuffle 3.43 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 705 -> 101 MB; at 6 GB of input CPU 3604 -> 1365 s, shuffle 20.57 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 839 -> 168 MB; with hot keys, at 1 GB of input CPU 730 -> 328 s, shuffle 2.85 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 604 -> 101 MB.

@@ -55,19 +55,24 @@ def bio_words_by_country(profiles: DataFrame, k: int = 20, rules=None) -> DataFr
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"(\p{L}+)"), 1))
     rows = matched_only(profiles.where(F.col("about_me").isNotNull()).select("id", "location", words.alias("words")), rules)
     checkpoint_dir(profiles.sparkSession)
-    rows = rows.select("id", "country", "words").checkpoint()  # read several times below
-    uses = rows.select("id", "country", F.explode("words").alias("word")).distinct()
-    members = rows.where(F.size("words") > 0).select("id", "country").distinct().groupBy("country").agg(F.count("*").alias("members"))
-    users = uses.groupBy("country", "word").agg(F.count("*").alias("users"))
-    everywhere = users.groupBy("word").agg(F.sum("users").alias("all_users"))
-    everyone = members.agg(F.sum("members")).scalar()
+    rows = rows.select("id", "country", "words").checkpoint().where(F.size("words") > 0)  # read several times below
+    bios = rows.groupBy("id", "country").agg(F.count("*").alias("bios"))
+    members = bios.groupBy("country").agg(F.count("*").alias("members"))
+    members = members.withColumn("everyone", F.sum("members").over(Window.partitionBy()))  # one row per country
+    # Only the words of members with several bios can repeat; all other uses are counted before they are shuffled.
+    several = bios.where(F.col("bios") > 1).select(F.col("id").alias("_id"), F.col("country").alias("_country"))
+    told_apart = rows.join(several, F.col("id").eqNullSafe(F.col("_id")) & (F.col("country") == F.col("_country")), "left")
+    uses = told_apart.select("country", F.when(F.col("_country").isNotNull(), F.struct("id")).alias("member"), F.explode("words").alias("word"))
+    users = uses.groupBy("country", "word", "member").agg(F.count("*").alias("n")).groupBy("country", "word").agg(
+        F.sum(F.when(F.col("member").isNull(), F.col("n")).otherwise(1)).alias("users")
+    )
+    users = users.withColumn("all_users", F.sum("users").over(Window.partitionBy("word")))
     whole = lambda c: F.col(c).cast("decimal(19,0)")
     # The surplus times the number of members is a whole number, so ties are exact.
     scaled = whole("users") * F.col("everyone").cast("decimal(19,0)") - whole("all_users") * whole("members")
     best = Window.partitionBy("country").orderBy(F.col("scaled").desc(), F.col("word"))
     return (
-        users.join(everywhere, "word").join(members, "country")
-        .withColumn("everyone", everyone)
+        users.join(members, "country")
         .withColumn("scaled", scaled)
         .where(F.col("scaled") > 0)
         .withColumn("rank", F.row_number().over(best))

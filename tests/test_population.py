@@ -89,6 +89,27 @@ def test_bio_words_ignore_markup_and_repeats(people):
     assert rows_of(found.collect()) == rows_of([("France", 1, "bread", 1, 0.5), ("France", 2, "wine", 1, 0.5), ("Spain", 1, "tapas", 1, 0.5)])
 
 
+def test_bio_words_count_members_with_several_bios_once(spark):
+    # Made-up profiles: ids that come again with other bios, in another country, without words, or null.
+    rows = [
+        (1, "Spain", "tapas"), (1, "Spain", "tapas sol"), (1, "France", "tapas"), (2, "Spain", "sol"), (3, "France", "vin"),
+        (None, "Spain", "tapas"), (None, "Spain", "tapas"), (4, "Spain", "123"), (4, "Spain", None), (5, "France", ""),
+    ]
+    profiles = spark.createDataFrame(rows, "id long, location string, about_me string")
+    found = D.bio_words_by_country(profiles)
+    # Three members in Spain and two in France.
+    assert rows_of(found.collect()) == rows_of([
+        ("Spain", 1, "sol", 2, 2 - 2 * 3 / 5), ("Spain", 2, "tapas", 2, 2 - 3 * 3 / 5), ("France", 1, "vin", 1, 1 - 2 / 5),
+    ])
+
+
+def test_bio_words_are_listed_and_counted_once(people):
+    found = D.bio_words_by_country(people)
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Generate explode(words") == 1
+
+
 RULES = "priority int, tier string, kind string, term string, label string"
 
 
