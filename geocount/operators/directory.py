anonymous_member_extract: compute current profiles and their countries once

Symptom: The merge of members and change feed ran again for every use of its result.
Evidence: In an event log over 0.10 GB, eight stages read the same 54 MB of shuffled profiles; 626 MB were read in all, 284 MB written.
Fix: The directory of member countries checkpoints the current profiles and the countries that rules and labels give them. Only profiles of an account that have no country yet are joined with the account's commonest one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 742 -> 446 s, shuffle 2.83 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.33 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 439 -> 423 MB; at 6 GB of input CPU 2344 -> 1400 s, shuffle 16.92 -> 8.48 GB, spill 0.15 -> 0.15 GB, read 2.96 -> 1.98 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 1244 -> 1009 MB; with hot keys, at 1 GB of input CPU 714 -> 511 s, shuffle 2.74 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.33 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 422 -> 422 MB.

@@ -18,6 +18,8 @@ def member_country_directory(profiles: DataFrame, rules: DataFrame, labels: Data
     agree), ``account`` (the commonest country of the account's other
     profiles, ties to the smallest name), else ``none``.
     """
+    checkpoint_dir(profiles.sparkSession)
+    profiles = profiles.select("id", "site_id", "account_id", "location").checkpoint()  # read several times below
     texts = located(profiles).select("location").distinct()
     by_rule = annotate_by_join(texts, checked_rules(rules), whole_words=True)
     votes = labels.groupBy("location", "country").agg(F.count("*").alias("n")).groupBy(F.col("location").alias("_text")).agg(
@@ -30,6 +32,7 @@ def member_country_directory(profiles: DataFrame, rules: DataFrame, labels: Data
         F.when(F.col("rule").isNotNull(), "rule").otherwise("label").alias("source"),
     ).where(F.col("country").isNotNull())
     known = profiles.join(answers, F.col("location") == F.col("_text"), "left").select("id", "site_id", "account_id", "country", "source")
+    known = known.checkpoint()
     commonest = (
         known.where(F.col("account_id").isNotNull() & F.col("country").isNotNull())
         .groupBy("account_id", "country")
@@ -38,11 +41,12 @@ def member_country_directory(profiles: DataFrame, rules: DataFrame, labels: Data
         .agg(F.min(F.struct((-F.col("n")).alias("n"), "country")).alias("top"))
         .select("_account", F.col("top.country").alias("usual"))
     )
-    return known.join(commonest, F.col("account_id") == F.col("_account"), "left").select(
-        "id", "site_id", "account_id",
-        F.coalesce("country", "usual").alias("country"),
-        F.coalesce("source", F.when(F.col("usual").isNotNull(), "account"), F.lit("none")).alias("source"),
+    # Only profiles of an account and without a country need to be looked up.
+    asks = F.col("country").isNull() & F.col("account_id").isNotNull()
+    by_account = known.where(asks).join(commonest, F.col("account_id") == F.col("_account"), "left").select(
+        "id", "site_id", "account_id", F.col("usual").alias("country"), F.when(F.col("usual").isNotNull(), "account").alias("source")
     )
+    return known.where(~asks).unionByName(by_account).withColumn("source", F.coalesce("source", F.lit("none")))
 
 
 def bio_words_by_country(profiles: DataFrame, k: int = 20, rules=None) -> DataFrame:

@@ -129,6 +129,26 @@ def test_directory_takes_the_first_source_that_answers(spark):
     ])
 
 
+def test_directory_computes_profiles_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    # Made-up profiles: repeated ids, and texts and accounts that are null.
+    schema = "id long, site_id int, account_id long, location string"
+    profiles = spark.createDataFrame([(1, 1, 7, "in Oslo"), (1, 1, 7, None), (2, 1, None, None), (3, 1, None, "Oslo")], schema).mapInArrow(noted, schema)
+    rules = spark.createDataFrame([(1, "city", "contains", "oslo", "Norway")], RULES)
+    labels = spark.createDataFrame([], "location string, country string")
+    found = D.member_country_directory(profiles, rules, labels)
+    assert rows_of(found.collect()) == rows_of([
+        (1, 1, 7, "Norway", "rule"), (1, 1, 7, "Norway", "account"), (2, 1, None, None, "none"), (3, 1, None, "Norway", "rule"),
+    ])
+    assert seen.value == 4
+
+
 def test_proposed_rules_are_judged_alone(spark):
     # Made-up profiles, labels and proposals; the default rules already know Spain.
     profiles = spark.createDataFrame([("Oslo",), ("Oslo",), ("Oslo, Spain",), (None,)], "location string")
