anonymous_member_extract: sum accounts of the first round before the shuffle

Symptom: The first round of the extract shuffled one row for each account and set of traits, twice, to count distinct accounts.
Evidence: In an event log over 0.10 GB, two stages wrote 12 MB each for 785 thousand rows that an earlier step had already made distinct.
Fix: Where all traits are shown, accounts are counted without looking for repeats, so partial counts are shuffled. Rounds that withhold a trait still count distinct accounts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 742 -> 446 s, shuffle 2.83 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.33 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 439 -> 423 MB; at 6 GB of input CPU 2344 -> 1400 s, shuffle 16.92 -> 8.48 GB, spill 0.15 -> 0.15 GB, read 2.96 -> 1.98 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 1244 -> 1009 MB; with hot keys, at 1 GB of input CPU 714 -> 511 s, shuffle 2.74 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.33 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 422 -> 422 MB.

@@ -33,7 +33,9 @@ def anonymous_extract(directory: DataFrame, members: DataFrame, k: int = 3) -> D
     left = _with_year(directory, members).groupBy(*TRAITS, "account_id").agg(F.count("*").alias("n")).checkpoint()
     published = []
     for level, shown in ROUNDS.items():
-        groups = left.groupBy(*shown).agg(F.sum("n").alias("profiles"), F.count_distinct("account_id").alias("accounts")).where(F.col("accounts") > k)
+        # An account has one row for each set of traits, so only rounds that withhold some can meet it twice.
+        accounts = F.count("account_id") if shown == TRAITS else F.count_distinct("account_id")
+        groups = left.groupBy(*shown).agg(F.sum("n").alias("profiles"), accounts.alias("accounts")).where(F.col("accounts") > k)
         traits = [F.col(t) if t in shown else F.lit(None).cast(left.schema[t].dataType).alias(t) for t in TRAITS]
         published.append(groups.select(F.lit(level).alias("level"), *traits, "profiles"))
         if shown:

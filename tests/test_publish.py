@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -54,6 +55,12 @@ def test_extract_matches_brute_force(directory, members, profiles):
     assert rows_of(anonymous_extract(directory, members).collect()) == rows_of(want)
 
 
+def test_first_round_sums_accounts_before_the_shuffle(directory, members):
+    plan = anonymous_extract(directory, members)._jdf.queryExecution().executedPlan().toString()
+    assert "count(distinct account_id" in plan
+    assert not re.search(r"keys=\[country#\w+, site_id#\w+, joined#\w+, account_id#\w+\]", plan)
+
+
 def test_too_few_accounts_are_never_published(directory, members):
     assert anonymous_extract(directory, members, 1000).collect() == []
     assert anonymous_extract(directory.limit(0), members).collect() == []
