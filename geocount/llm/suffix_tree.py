@@ -291,7 +291,8 @@ def _count_followers(buckets: int, shared: Broadcast):
         """Exact counts of the tokens that follow a bucket's contexts often enough.
 
         They go to the buckets that hold their chances in the context one word
-        shorter.  Those of common tokens after a single word are known here.
+        shorter.  Those of common tokens after a single word are known here, and
+        go to none (-1).
         """
         ranks, home = shared.value[0], table["bucket"][0].as_py()
         packed = table["tokens"].to_pylist()
@@ -317,7 +318,7 @@ def _count_followers(buckets: int, shared: Broadcast):
         known = single & (number < len(ranks.shares))
         chance = np.append(ranks.shares, np.nan)[np.where(known, number, len(ranks.shares)).astype(np.int64)]
         dealt = _deal(
-            np.where(known, home, _bucket(parent, buckets)),
+            np.where(known, -1, _bucket(parent, buckets)),
             grams=gram[at], contexts=context[at], parents=parent, counts=count, seen=seen[member], shorter=chance,
         )
         return pa.table(dealt | {"home": pa.array(np.full(len(dealt["bucket"]), home, np.int32))}).select(_names(_FOLLOWERS))
@@ -343,8 +344,7 @@ def _find_chances(share: Callable | None):
         columns = {c: _entries(followers[c], np.uint64) for c in ("grams", "contexts", "parents", "counts", "seen")}
         shorter = _entries(followers["shorter"], np.float64)
         hit, at = _find(keys[order], columns["parents"])
-        open_ = np.isnan(shorter[hit])
-        shorter[hit[open_]] = chances[order[at[open_]]]
+        shorter[hit] = chances[order[at]]
         kept = np.flatnonzero(~np.isnan(shorter))
         home = np.repeat(followers["home"].to_numpy(), _sizes(followers["grams"], np.uint64))
         dealt = _deal(home[kept], shorter=shorter[kept], **{c: column[kept] for c, column in columns.items()})
@@ -471,8 +471,9 @@ def _fit(docs: DataFrame) -> SuffixTree:
                 followers = packed.groupBy("bucket").applyInArrow(_count_followers(buckets, shared), _FOLLOWERS)
                 with settled(followers) as listed:
                     chances = levels[-1].where("not context") if levels else counts
-                    complete = listed.groupBy("bucket").cogroup(chances.groupBy("bucket")).applyInArrow(_find_chances(None if levels else share), _FOLLOWERS)
-                    levels.append(opened.enter_context(settled(complete.groupBy("bucket").applyInArrow(_choose_contexts(buckets), _WEIGHTS))))
+                    complete = listed.where("bucket >= 0").groupBy("bucket").cogroup(chances.groupBy("bucket")).applyInArrow(_find_chances(None if levels else share), _FOLLOWERS)
+                    complete = complete.unionByName(listed.where("bucket < 0"))
+                    levels.append(opened.enter_context(settled(complete.groupBy("home").applyInArrow(_choose_contexts(buckets), _WEIGHTS))))
             if length <= DEPTH:
                 chosen = _filter(levels[-1].where("context"))
         tree.branches = settle(reduce(DataFrame.unionByName, levels).groupBy("bucket", "context").applyInArrow(_sort_weights(buckets), _WEIGHTS))

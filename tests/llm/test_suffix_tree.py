@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import time
 from collections import Counter
+from contextlib import contextmanager
 
 import pytest
 
@@ -183,6 +184,22 @@ def test_the_tree_is_shuffled_once_for_all_turns(spark, documents, monkeypatch):
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_known_chances_are_not_looked_up(spark, documents, monkeypatch):
+    looked_up, settled = [], suffix_tree.settled
+
+    @contextmanager
+    def noted(df):
+        with settled(df) as table:
+            if "home" in table.columns:
+                looked_up.append(table.where("bucket >= 0").count())
+            yield table
+
+    monkeypatch.setattr(suffix_tree, "settled", noted)
+    suffix_tree.fit(documents[3])
+    # all words of a small corpus are common; longer contexts need the chances after the shorter ones
+    assert looked_up[0] == 0 and min(looked_up[1:]) > 0
+
+
 def test_arrays_for_executors_are_freed_on_the_driver(spark):
     # made-up words, each in two documents
     texts = [" ".join(f"w{n}" for n in range(k, k + 20_000)) for k in range(0, 200_000, 20_000)] * 2
